@@ -26,15 +26,15 @@ def parse_day_first(c: Column | str) -> Column:
     """``d/M/yyyy`` or ``d/M/yy`` (20yy) text to a date; anything else NULL."""
     s = _col(c)
     return (
-        F.when(s.rlike(_DAY_FIRST_LONG), F.try_to_date(s, F.lit("d/M/yyyy")))
-        .when(s.rlike(_DAY_FIRST_SHORT), F.try_to_date(s, F.lit("d/M/yy")))
+        F.when(s.rlike(_DAY_FIRST_LONG), F.try_to_date(s, "d/M/yyyy"))
+        .when(s.rlike(_DAY_FIRST_SHORT), F.try_to_date(s, "d/M/yy"))
     )
 
 
 def parse_month_first(c: Column | str) -> Column:
     """``M/d/yyyy`` text to a date; anything else NULL."""
     s = _col(c)
-    return F.when(s.rlike(_MONTH_FIRST), F.try_to_date(s, F.lit("M/d/yyyy")))
+    return F.when(s.rlike(_MONTH_FIRST), F.try_to_date(s, "M/d/yyyy"))
 
 
 def reformat_dates(c: Column | str, parse=parse_day_first, pattern: str = "yyyy/MM/dd") -> Column:
