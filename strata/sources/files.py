@@ -115,7 +115,11 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     Records may span lines, so each file is read whole by one task.
     """
     opts = dict(TEXT_CSV_OPTIONS)
-    opts.pop("emptyValue")
+    # An unquoted empty field is NULL and a quoted one ("") the empty string:
+    # the parser yields its null marker for the former, so that marker must
+    # differ from the empty string.
+    opts["nullValue"] = "\u0000"
+    opts["emptyValue"] = ""
     return spark.read.schema(schema).options(**opts).option("multiLine", "true").csv(path)
 
 
