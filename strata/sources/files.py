@@ -51,18 +51,22 @@ def read_csv_inferred(
 ) -> DataFrame:
     """Headed CSV with column types inferred from the data.
 
-    ``null_value`` reads as NULL and ``nan_value`` as not-a-number; times
-    without a zone are inferred as zone-less timestamps.
+    ``null_value`` reads as NULL and ``nan_value`` as not-a-number. Times
+    carry no zone, so columns inferred as timestamps are read as zone-less
+    timestamps: the inferred schema is kept with those columns switched, and
+    the files are parsed with it (no time-zone shift, whatever the session's
+    zone).
     """
-    return (
-        spark.read.option("header", "true")
-        .option("inferSchema", "true")
-        .option("nullValue", null_value)
-        .option("nanValue", nan_value)
-        .option("timestampNTZFormat", timestamp_format)
-        .option("preferDate", "false")
-        .csv(path)
-    )
+    options = {
+        "header": "true", "nullValue": null_value, "nanValue": nan_value,
+        "timestampFormat": timestamp_format, "timestampNTZFormat": timestamp_format,
+    }
+    inferred = spark.read.options(**options).option("inferSchema", "true").csv(path).schema
+    schema = T.StructType([
+        T.StructField(f.name, T.TimestampNTZType()) if isinstance(f.dataType, T.TimestampType) else f
+        for f in inferred.fields
+    ])
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
