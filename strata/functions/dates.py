@@ -8,6 +8,8 @@ string of any other shape, or naming no real calendar day, becomes NULL.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,18 @@ def parse_month_first(c: Column | str) -> Column:
     return F.when(s.rlike(_MONTH_FIRST), F.try_to_date(s, "M/d/yyyy"))
 
 
+def parse_dates_by_shape(c: Column | str, rules: Sequence[tuple[str, str]]) -> Column:
+    """Parse with the first rule whose regular expression matches the whole
+    string; ``rules`` are ``(shape, pattern)`` pairs. No match, or no real
+    calendar day, gives NULL."""
+    s = _col(c)
+    out = None
+    for shape, pattern in rules:
+        branch = F.try_to_date(s, pattern)
+        out = F.when(s.rlike(shape), branch) if out is None else out.when(s.rlike(shape), branch)
+    return out if out is not None else F.lit(None).cast("date")
+
+
 def reformat_dates(c: Column | str, parse=parse_day_first, pattern: str = "yyyy/MM/dd") -> Column:
     """Parse with a rule and print with a pattern; invalid input stays NULL."""
     return F.date_format(parse(c), pattern)

@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata import schemas
+
 FLAT_COLUMNS = ["id", "user", "text", "favorite_count", "retweet_count", "created_at"]
 VERSION_COLUMNS = ["id", "user", "full_text", "favorite_count", "retweet_count", "created_at", "is_repost",
                    "fetched_at"]
 
 
+def parse_posts(raw: DataFrame, payload: str = "payload") -> DataFrame:
+    """Post records delivered as JSON text, parsed with the declared post
+    schema (a malformed record gives NULL fields)."""
+    return raw.select(F.from_json(payload, schemas.POSTS).alias("_p")).select("_p.*")
+
+
 def flatten_posts(posts: DataFrame) -> DataFrame:
     """Author (NULL when the user is NULL), full text unchanged, counts and
     creation time; one row per input row."""
