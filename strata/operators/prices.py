@@ -212,3 +212,32 @@ def report_figures(df: DataFrame, by: Sequence[str] = BY, date: str = "date", cl
         F.avg("close").alias("mean_close"),
     )
     return agg.withColumn("level", F.when(F.col("_gid") == 0, "month").otherwise("group")).drop("_gid")
+
+
+def business_day_gaps(df: DataFrame, by: Sequence[str] = BY, date: str = "date") -> DataFrame:
+    """Per group: first and last quoted date, business days (Monday to Friday)
+    in that stretch, distinct quoted dates, and business days without a quote.
+
+    The calendar of each group is generated from its first and last date, so
+    its size is bounded by the span of days, not by the number of rows.
+    """
+    dated = df.where(F.col(date).isNotNull())
+    quoted = dated.select(*by, F.col(date).alias("_day")).distinct()
+    spans = quoted.groupBy(*by).agg(
+        F.min("_day").alias("first_date"), F.max("_day").alias("last_date"),
+        F.count(F.lit(1)).alias("quoted_days"),
+    )
+    calendar = spans.select(*by, F.explode(F.sequence("first_date", "last_date")).alias("_day")).where(
+        ~F.dayofweek("_day").isin(1, 7)
+    )
+    missing = calendar.join(quoted, [*by, "_day"], "left_anti").groupBy(*by).agg(
+        F.count(F.lit(1)).alias("missing_days")
+    )
+    business = calendar.groupBy(*by).agg(F.count(F.lit(1)).alias("business_days"))
+    return (
+        spans.join(business, list(by), "left").join(missing, list(by), "left")
+        .select(*by, "first_date", "last_date",
+                F.coalesce("business_days", F.lit(0)).cast("bigint").alias("business_days"),
+                "quoted_days",
+                F.coalesce("missing_days", F.lit(0)).cast("bigint").alias("missing_days"))
+    )

@@ -132,3 +132,75 @@ def daily_revenue(fact: DataFrame, datetime_dim: DataFrame, distance_dim: DataFr
         F.sum("tip_amount").alias("tips"),
         F.avg(distance).alias("avg_distance"),
     )
+
+
+def anomalies() -> list:
+    """Data problems a trip record can carry, as (name, condition) pairs."""
+    return [
+        ("negative_fare", F.col("fare_amount") < 0),
+        ("dropoff_before_pickup", F.col("tpep_dropoff_datetime") < F.col("tpep_pickup_datetime")),
+        ("missing_dropoff_time", F.col("tpep_dropoff_datetime").isNull()),
+        ("zero_distance", F.col("trip_distance") == 0.0),
+        ("nan_distance", F.isnan("trip_distance")),
+        ("zero_pickup_coordinates", (F.col("pickup_longitude") == 0.0) & (F.col("pickup_latitude") == 0.0)),
+        ("zero_dropoff_coordinates", (F.col("dropoff_longitude") == 0.0) & (F.col("dropoff_latitude") == 0.0)),
+        ("unknown_rate_code", ~F.col("RatecodeID").between(1, 6)),
+        ("unknown_payment_type", ~F.col("payment_type").between(1, 6)),
+        ("zero_passengers", F.col("passenger_count") == 0),
+        ("total_mismatch", F.abs(F.col("total_amount") - (
+            F.col("fare_amount") + F.col("extra") + F.col("mta_tax") + F.col("tip_amount")
+            + F.col("tolls_amount") + F.col("improvement_surcharge"))) > 0.01),
+    ]
+
+
+def anomaly_counts(trips: DataFrame) -> DataFrame:
+    """Per data problem: trips showing it and their percentage of all trips.
+
+    All counts come from one aggregation over the trips; a NULL code or value
+    does not count as a problem of that kind.
+    """
+    checks = anomalies()
+    counts = trips.agg(
+        F.count(F.lit(1)).alias("_all"),
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks],
+    )
+    stack = ", ".join(f"'{name}', `{name}`" for name, _ in checks)
+    return counts.selectExpr(f"stack({len(checks)}, {stack}) AS (anomaly, trips)", "_all").select(
+        "anomaly", "trips", F.try_divide(F.col("trips") * 100.0, F.col("_all")).alias("percentage")
+    )
+
+
+def rebuild_trips(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Trips rebuilt from a fact table and its dimensions (natural keys back in
+    place of ids), in the column order of the raw trip table."""
+    from strata.schemas import TRIPS
+
+    out = fact
+    for name, id_col in (
+        ("datetime_dim", "datetime_id"), ("passenger_count_dim", "passenger_count_id"),
+        ("trip_distance_dim", "trip_distance_id"), ("pickup_location_dim", "pickup_location_id"),
+        ("dropoff_location_dim", "dropoff_location_id"), ("rate_code_dim", "rate_code_id"),
+        ("payment_type_dim", "payment_type_id"),
+    ):
+        keys = [c for c in dims[name].columns if c in TRIPS.fieldNames()]
+        out = out.join(dims[name].select(id_col, *keys), id_col, "left")
+    return out.select(*TRIPS.fieldNames())
+
+
+def round_trip_counts(distinct_trips: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Distinct trips, rebuilt rows, rows in both, and rows found on one side
+    only (compared as multisets, NULL equal to NULL, NaN equal to NaN)."""
+    only_rebuilt = rebuilt.exceptAll(distinct_trips).agg(F.count(F.lit(1)).alias("only_in_fact"))
+    only_trips = distinct_trips.exceptAll(rebuilt).agg(F.count(F.lit(1)).alias("only_in_trips"))
+    n_trips = distinct_trips.agg(F.count(F.lit(1)).alias("distinct_trips"))
+    n_fact = rebuilt.agg(F.count(F.lit(1)).alias("fact_rows"))
+    parts = [n_trips, n_fact, only_rebuilt, only_trips]
+    both = parts[0]
+    for p in parts[1:]:
+        both = both.unionByName(p, allowMissingColumns=True)
+    cols = ["distinct_trips", "fact_rows", "only_in_fact", "only_in_trips"]
+    merged = both.agg(*[F.max(c).alias(c) for c in cols])
+    return merged.select(
+        "distinct_trips", "fact_rows", (F.col("fact_rows") - F.col("only_in_fact")).alias("matched"),
+        "only_in_fact", "only_in_trips",
+    )

@@ -65,3 +65,8 @@ def publish_quote_messages(spark: SparkSession, root: str, messages_per_file: in
     SF.publish_rows(FD.to_messages(read_table(spark, root, "quotes", schemas.QUOTES)), "parquet", path,
                     messages_per_file=messages_per_file)
     return spark.read.parquet(path)
+
+
+def feed_quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Messages refused by the feed, with the reason each was refused."""
+    return FD.quarantine_reasons(_messages(spark, root))

@@ -262,3 +262,21 @@ def run_price_reports(
     for name in REPORT_NAMES:
         write_csv_report(reports[name], f"{out}/{name}")
     return per_symbol
+
+
+def quote_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol: business days inside its quoted stretch that have no quote."""
+    return P.business_day_gaps(_quotes(spark, root))
+
+
+QUOTE_GAP_DAYS_SQL = """
+WITH q AS (SELECT DISTINCT symbol, date FROM quotes WHERE date IS NOT NULL),
+s AS (SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS quoted_days FROM q GROUP BY symbol),
+c AS (SELECT s.symbol, CAST(d AS DATE) AS day FROM s, generate_series(s.first_date, s.last_date, INTERVAL 1 DAY) AS g(d)
+      WHERE dayofweek(d) BETWEEN 1 AND 5)
+SELECT s.symbol, s.first_date, s.last_date,
+       (SELECT count(*) FROM c WHERE c.symbol = s.symbol) AS business_days, s.quoted_days,
+       (SELECT count(*) FROM c WHERE c.symbol = s.symbol
+          AND (c.symbol, c.day) NOT IN (SELECT (symbol, date) FROM q)) AS missing_days
+FROM s
+"""

@@ -328,3 +328,48 @@ UNION ALL
 SELECT {_COLS}, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM trips
 WHERE CAST(tpep_pickup_datetime AS DATE) >= DATE '2024-03-25'
 """
+
+
+def trip_anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per data problem of the trip table: distinct trips showing it and their share."""
+    return TR.anomaly_counts(_distinct(spark, root))
+
+
+def _anomaly_sql() -> str:
+    conds = {
+        "negative_fare": "fare_amount < 0",
+        "dropoff_before_pickup": "tpep_dropoff_datetime < tpep_pickup_datetime",
+        "missing_dropoff_time": "tpep_dropoff_datetime IS NULL",
+        "zero_distance": "trip_distance = 0.0",
+        "nan_distance": "isnan(trip_distance)",
+        "zero_pickup_coordinates": "pickup_longitude = 0.0 AND pickup_latitude = 0.0",
+        "zero_dropoff_coordinates": "dropoff_longitude = 0.0 AND dropoff_latitude = 0.0",
+        "unknown_rate_code": "(RatecodeID BETWEEN 1 AND 6) = false",
+        "unknown_payment_type": "(payment_type BETWEEN 1 AND 6) = false",
+        "zero_passengers": "passenger_count = 0",
+        "total_mismatch": "abs(total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount"
+                          " + improvement_surcharge)) > 0.01",
+    }
+    parts = [
+        f"SELECT '{name}' AS anomaly, count(*) FILTER (WHERE {cond}) AS trips, "
+        f"100.0 * count(*) FILTER (WHERE {cond}) / count(*) AS percentage FROM d"
+        for name, cond in conds.items()
+    ]
+    return f"WITH d AS {_DISTINCT} " + " UNION ALL ".join(parts)
+
+
+TRIP_ANOMALY_COUNTS_SQL = _anomaly_sql()
+
+
+def star_round_trip_check(spark: SparkSession, root: str) -> DataFrame:
+    """Build the star schema, rebuild trips from the written fact and
+    dimensions, and count how many match the distinct raw trips."""
+    tables = run_trip_star(spark, f"{root}/trips.parquet", run_folder(spark, "star_round_trip_check"))
+    rebuilt = TR.rebuild_trips(tables["fact_table"], tables)
+    return TR.round_trip_counts(_distinct(spark, root), rebuilt)
+
+
+STAR_ROUND_TRIP_CHECK_SQL = f"""
+SELECT n AS distinct_trips, n AS fact_rows, n AS matched, 0::BIGINT AS only_in_fact, 0::BIGINT AS only_in_trips
+FROM (SELECT count(*) AS n FROM {_DISTINCT})
+"""
