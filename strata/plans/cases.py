@@ -21,7 +21,7 @@ from strata.functions.dates import (
     with_test_dates,
 )
 from strata.operators import reconcile as R
-from strata.session import run_folder, unique_name
+from strata.session import run_concurrently, run_folder, unique_name
 from strata.sources import catalog as C
 from strata.sources.files import convert_format, read_table
 
@@ -288,14 +288,21 @@ def warehouse_tables(
                               "positive", "state"),
     }
     layouts = {"cases": WAREHOUSE_CASES, "tests": WAREHOUSE_TESTS}
-    for name, df in repaired.items():
-        table = f"{database}.{name}"
-        C.create_table(spark, table, layouts[name], location=f"{location}/{name}",
-                       partition_by=["state"], bucket_by=["dates"], num_buckets=NUM_BUCKETS)
-        C.insert_partitions(df, table)
+    run_concurrently(
+        (lambda n=n: _load_partitioned(spark, repaired[n], f"{database}.{n}", layouts[n], f"{location}/{n}"))
+        for n in repaired
+    )
     return f"{database}.cases", f"{database}.tests"
 
 
+def _load_partitioned(spark: SparkSession, df: DataFrame, table: str, layout: T.StructType, path: str) -> None:
+    """Create an external table partitioned by state with buckets on the date,
+    and insert ``df`` into it by column name."""
+    C.create_table(spark, table, layout, location=path, partition_by=["state"], bucket_by=["dates"],
+                   num_buckets=NUM_BUCKETS)
+    C.insert_partitions(df, table)
+
+
 def _fresh_warehouse(spark: SparkSession, root: str, name: str) -> tuple[str, str, str]:
     location = run_folder(spark, name)
     database = unique_name("warehouse")
@@ -474,14 +481,15 @@ def run_case_warehouse(spark: SparkSession, cases: DataFrame, tests: DataFrame,
                              f"FROM {cases_raw}")
     staged_tests = spark.sql(f"SELECT seq, {month_first}(dates) AS test_date, state, total_samples, negative, "
                              f"positive FROM {tests_raw}")
-    for name, df, layout in (
+    loads = (
         ("cases", staged_cases.withColumnRenamed("case_date", "dates"), WAREHOUSE_CASES),
         ("tests", staged_tests.withColumnRenamed("test_date", "dates"), WAREHOUSE_TESTS),
-    ):
-        table = f"{database}.{name}"
-        C.create_table(spark, table, layout, location=f"{location}/{name}",
-                       partition_by=["state"], bucket_by=["dates"], num_buckets=NUM_BUCKETS)
-        C.insert_partitions(df, table)
+    )
+    run_concurrently(
+        (lambda n=n, df=df, layout=layout: _load_partitioned(spark, df, f"{database}.{n}", layout,
+                                                             f"{location}/{n}"))
+        for n, df, layout in loads
+    )
     wc = spark.table(f"{database}.cases").withColumnRenamed("dates", "case_date")
     wt = spark.table(f"{database}.tests").withColumnRenamed("dates", "test_date")
     results = {
@@ -493,8 +501,9 @@ def run_case_warehouse(spark: SparkSession, cases: DataFrame, tests: DataFrame,
         "joined_state_totals": R.joined_state_totals(wc, wt),
         "case_timeline": R.case_timeline(wc, wt),
     }
-    for name in RECONCILIATION_QUERIES:
-        C.create_table_as(results[name], f"{database}.{name}")
+    run_concurrently(
+        (lambda n=n: C.create_table_as(results[n], f"{database}.{n}")) for n in RECONCILIATION_QUERIES
+    )
     C.drop_tables(spark, database, ["cases_raw", "tests_raw"])
     return R.state_summary(wc, wt)
 

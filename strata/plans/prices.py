@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.functions.numbers import format_measures
 from strata.operators import prices as P
-from strata.session import run_folder
+from strata.session import run_concurrently, run_folder
 from strata.sources.files import read_csv_typed, read_table, write_csv_report
 
 CLOSE_THRESHOLD = 60
@@ -259,8 +259,7 @@ def run_price_reports(
             fmt2(F.try_divide(F.col("sum_close"), F.col("n_close"))).alias("avg_close"),
         ).orderBy("symbol", "year", "month"),
     }
-    for name in REPORT_NAMES:
-        write_csv_report(reports[name], f"{out}/{name}")
+    run_concurrently((lambda n=n: write_csv_report(reports[n], f"{out}/{n}")) for n in REPORT_NAMES)
     return per_symbol
 
 

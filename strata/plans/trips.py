@@ -11,7 +11,7 @@ from strata.functions.calendar import truncate_to_date
 from strata.functions.labels import PAYMENT_TYPE_LABELS, RATE_CODE_LABELS
 from strata.operators import star as S
 from strata.operators import trips as TR
-from strata.session import run_folder
+from strata.session import run_concurrently, run_folder
 from strata.sources.catalog import overwrite_partitions
 from strata.sources.files import read_csv_typed, read_table
 
@@ -45,23 +45,27 @@ def _distinct(spark: SparkSession, root: str) -> DataFrame:
     return S.dedupe_rows(_trips(spark, root))
 
 
+def build_dimension(trips: DataFrame, name: str) -> DataFrame:
+    """One of the seven dimensions of the trip star schema, by table name."""
+    keys, id_name = DIMENSIONS[name]
+    if name == "datetime_dim":
+        return S.build_datetime_dimension(trips, PICKUP, DROPOFF)
+    if name == "rate_code_dim":
+        return S.build_coded_dimension(trips, "RatecodeID", RATE_CODE_LABELS, id_name, "rate_code_name")
+    if name == "payment_type_dim":
+        return S.build_coded_dimension(trips, "payment_type", PAYMENT_TYPE_LABELS, id_name, "payment_type_name")
+    dim = S.build_dimension(trips, keys, id_name)
+    if name == "passenger_count_dim":
+        dim = dim.withColumn("passenger_count_value", F.col("passenger_count").cast("int"))
+    return dim
+
+
 def build_dimensions(trips: DataFrame) -> dict[str, DataFrame]:
-    """The seven dimensions of the trip star schema."""
-    dims = {
-        "datetime_dim": S.build_datetime_dimension(trips, PICKUP, DROPOFF),
-        "rate_code_dim": S.build_coded_dimension(trips, "RatecodeID", RATE_CODE_LABELS, "rate_code_id",
-                                                 "rate_code_name"),
-        "payment_type_dim": S.build_coded_dimension(trips, "payment_type", PAYMENT_TYPE_LABELS,
-                                                    "payment_type_id", "payment_type_name"),
-        "passenger_count_dim": S.build_dimension(trips, ["passenger_count"], "passenger_count_id")
-        .withColumn("passenger_count_value", F.col("passenger_count").cast("int")),
-        "trip_distance_dim": S.build_dimension(trips, ["trip_distance"], "trip_distance_id"),
-        "pickup_location_dim": S.build_dimension(trips, DIMENSIONS["pickup_location_dim"][0],
-                                                 "pickup_location_id"),
-        "dropoff_location_dim": S.build_dimension(trips, DIMENSIONS["dropoff_location_dim"][0],
-                                                  "dropoff_location_id"),
-    }
-    return dims
+    """The seven dimensions of the trip star schema (their id steps run
+    concurrently)."""
+    names = list(DIMENSIONS)
+    built = run_concurrently((lambda n=n: build_dimension(trips, n)) for n in names)
+    return dict(zip(names, built))
 
 
 def _fact(distinct_trips: DataFrame, dims: dict[str, DataFrame], null_safe: bool, max_broadcast_rows: int,
@@ -95,8 +99,10 @@ def run_trip_star(spark: SparkSession, source: str, out: str, fmt: str = "parque
     else:
         raw = spark.read.schema(schemas.TRIPS).format(fmt).load(source)
     distinct = S.dedupe_rows(raw)
-    for name, dim in build_dimensions(raw).items():
-        dim.write.mode("overwrite").parquet(f"{out}/{name}")
+
+    run_concurrently(
+        (lambda n=n: build_dimension(raw, n).write.mode("overwrite").parquet(f"{out}/{n}")) for n in DIMENSIONS
+    )
     written = {name: spark.read.parquet(f"{out}/{name}") for name in DIMENSIONS}
     trips = S.add_surrogate_key(distinct, "trip_id", TRIP_COLUMNS)
     fact = _fact(trips, written, null_safe=True, max_broadcast_rows=max_broadcast_rows, with_trip_id=True)
@@ -118,37 +124,37 @@ def distinct_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_datetime_dim(spark: SparkSession, root: str) -> DataFrame:
     """Datetime dimension of the trip table."""
-    return build_dimensions(_trips(spark, root))["datetime_dim"]
+    return build_dimension(_trips(spark, root), "datetime_dim")
 
 
 def rate_code_dim(spark: SparkSession, root: str) -> DataFrame:
     """Rate-code dimension of the trip table."""
-    return build_dimensions(_trips(spark, root))["rate_code_dim"]
+    return build_dimension(_trips(spark, root), "rate_code_dim")
 
 
 def payment_type_dim(spark: SparkSession, root: str) -> DataFrame:
     """Payment-type dimension of the trip table."""
-    return build_dimensions(_trips(spark, root))["payment_type_dim"]
+    return build_dimension(_trips(spark, root), "payment_type_dim")
 
 
 def passenger_count_dim(spark: SparkSession, root: str) -> DataFrame:
     """Passenger-count dimension of the trip table."""
-    return build_dimensions(_trips(spark, root))["passenger_count_dim"]
+    return build_dimension(_trips(spark, root), "passenger_count_dim")
 
 
 def trip_distance_dim(spark: SparkSession, root: str) -> DataFrame:
     """Trip-distance dimension of the trip table."""
-    return build_dimensions(_trips(spark, root))["trip_distance_dim"]
+    return build_dimension(_trips(spark, root), "trip_distance_dim")
 
 
 def pickup_location_dim(spark: SparkSession, root: str) -> DataFrame:
     """Pickup-location dimension of the trip table."""
-    return build_dimensions(_trips(spark, root))["pickup_location_dim"]
+    return build_dimension(_trips(spark, root), "pickup_location_dim")
 
 
 def dropoff_location_dim(spark: SparkSession, root: str) -> DataFrame:
     """Drop-off-location dimension of the trip table."""
-    return build_dimensions(_trips(spark, root))["dropoff_location_dim"]
+    return build_dimension(_trips(spark, root), "dropoff_location_dim")
 
 
 def trip_fact_strict_joins(spark: SparkSession, root: str) -> DataFrame:

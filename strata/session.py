@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable, Iterable, TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,24 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
 
 
+T = TypeVar("T")
+
+
+def run_concurrently(tasks: Iterable[Callable[[], T]], max_workers: int = 4) -> list[T]:
+    """Run independent Spark actions from several driver threads at once.
+
+    Each task submits its own jobs; small jobs then share the executors instead
+    of waiting in line. Results come back in task order and the first error is
+    raised.
+    """
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
