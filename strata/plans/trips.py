@@ -239,15 +239,16 @@ def _duck_label(code: str, labels: dict[int, str]) -> str:
 
 DISTINCT_TRIPS_SQL = f"SELECT DISTINCT {_COLS} FROM trips"
 
+def _duck_parts(prefix: str, col: str) -> str:
+    # DuckDB numbers weekdays from 0 = Sunday; Spark from 1 = Sunday.
+    return (f"CAST(hour({col}) AS INTEGER) AS {prefix}_hour, CAST(day({col}) AS INTEGER) AS {prefix}_day, "
+            f"CAST(month({col}) AS INTEGER) AS {prefix}_month, CAST(year({col}) AS INTEGER) AS {prefix}_year, "
+            f"CAST(dayofweek({col}) + 1 AS INTEGER) AS {prefix}_weekday")
+
+
 TRIP_DATETIME_DIM_SQL = (
-    "SELECT tpep_pickup_datetime, tpep_dropoff_datetime, "
-    + ", ".join(
-        f"CAST({fn}({col}) AS INTEGER) AS {p}_{part}"
-        for p, col in (("pick", PICKUP), ("drop", DROPOFF))
-        for part, fn in (("hour", "hour"), ("day", "day"), ("month", "month"), ("year", "year"), ("weekday", "dayofweek"))
-    ).replace("CAST(dayofweek(tpep_pickup_datetime) AS INTEGER)", "CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER)")
-    .replace("CAST(dayofweek(tpep_dropoff_datetime) AS INTEGER)", "CAST(dayofweek(tpep_dropoff_datetime) + 1 AS INTEGER)")
-    + ", datetime_id FROM " + _duck_dim([PICKUP, DROPOFF], "datetime_id")
+    f"SELECT {PICKUP}, {DROPOFF}, {_duck_parts('pick', PICKUP)}, {_duck_parts('drop', DROPOFF)}, datetime_id "
+    "FROM " + _duck_dim([PICKUP, DROPOFF], "datetime_id")
 )
 RATE_CODE_DIM_SQL = (
     f"SELECT RatecodeID, rate_code_id, {_duck_label('RatecodeID', RATE_CODE_LABELS)} AS rate_code_name FROM "
