@@ -147,12 +147,37 @@ FROM t
 
 # ------------------------------------------------------------ keyed case days
 
+KEYED_CASES = T.StructType([
+    T.StructField("state", T.StringType()), T.StructField("case_date", T.DateType()),
+    T.StructField("sno", T.LongType()), T.StructField("cured", T.IntegerType()),
+    T.StructField("deaths", T.IntegerType()), T.StructField("confirmed", T.IntegerType()),
+    T.StructField("case_month", T.StringType()),
+])
+
+
+def keyed_case_rows(cases: DataFrame) -> DataFrame:
+    """Case rows with a valid day-first date, shaped for the keyed table."""
+    return with_case_dates(cases).where(F.col("case_date").isNotNull()).select(
+        "state", "case_date", "sno", "cured", "deaths", "confirmed",
+        F.date_format("case_date", "yyyy-MM").alias("case_month"),
+    )
+
+
+def create_keyed_case_table(spark: SparkSession, table: str, location: str) -> str:
+    """An empty table keyed by (state, case_date), partitioned by month."""
+    return C.create_table(spark, table, KEYED_CASES, location=location, partition_by=["case_month"],
+                          options={"partitionOverwriteMode": "dynamic"})
+
+
 def upsert_case_days(spark: SparkSession, root: str) -> DataFrame:
-    """Cases merged in ``sno`` order into a table keyed by state and date."""
-    cases = with_case_dates(_cases(spark, root)).where(F.col("case_date").isNotNull())
-    rows = cases.select("state", "case_date", "sno", "cured", "deaths", "confirmed")
-    empty = spark.createDataFrame([], rows.schema)
-    return R.latest_per_key(empty, rows, ["state", "case_date"], "sno")
+    """Cases merged into a table keyed by state and date: a re-reported day
+    replaces the earlier report (the largest ``sno`` wins)."""
+    location = run_folder(spark, "upsert_case_days")
+    database = unique_name("keyed")
+    C.create_database(spark, database, f"{location}/db")
+    table = create_keyed_case_table(spark, f"{database}.case_days", f"{location}/case_days")
+    C.merge_into(spark, table, keyed_case_rows(_cases(spark, root)), ["state", "case_date"], "sno", "case_month")
+    return spark.table(table).select("state", "case_date", "sno", "cured", "deaths", "confirmed")
 
 
 UPSERT_CASE_DAYS_SQL = _DUCK_WAREHOUSE + """

@@ -50,15 +50,20 @@ def create_table(
     partition_by: Sequence[str] = (),
     bucket_by: Sequence[str] = (),
     num_buckets: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> str:
     """Create an empty table (external when ``location`` is given).
 
-    Partition columns are moved to the end of the column list.
+    Partition columns are moved to the end of the column list. ``options``
+    become table options; ``{"partitionOverwriteMode": "dynamic"}`` makes an
+    overwriting insert replace only the partitions it writes.
     """
     check_name(name)
     fields = [f for f in schema.fields if f.name not in partition_by]
     fields += [schema[p] for p in partition_by]
     ddl = f"CREATE TABLE IF NOT EXISTS {name} ({_columns_ddl(T.StructType(fields))}) USING {fmt}"
+    if options:
+        ddl += " OPTIONS (" + ", ".join(f"{sql_string(k)} {sql_string(v)}" for k, v in options.items()) + ")"
     if partition_by:
         ddl += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in partition_by) + ")"
     if bucket_by:
@@ -94,7 +99,9 @@ def overwrite_rows(df: DataFrame, table: str) -> None:
 def insert_partitions(df: DataFrame, table: str, overwrite: bool = False) -> None:
     """Write each row into the partition its values name (dynamic partitions).
 
-    With ``overwrite=True`` only the partitions present in ``df`` are replaced.
+    With ``overwrite=True`` the table's own ``partitionOverwriteMode`` option
+    decides: ``dynamic`` replaces only the partitions present in ``df`` (see
+    :func:`create_table`), otherwise the session's mode applies.
     """
     ordered = _by_name(df, df.sparkSession, table)
     parts = [c.name for c in df.sparkSession.catalog.listColumns(table) if c.isPartition]
@@ -235,3 +242,27 @@ def query_to_path(spark: SparkSession, sql: str, path: str, **views: DataFrame)
     result = spark.sql(sql, **views)
     write_csv_report(result, path)
     return result
+
+
+def merge_into(spark: SparkSession, table: str, updates: DataFrame, keys: Sequence[str], order: str,
+               partition_by: str) -> None:
+    """Upsert ``updates`` into a partitioned table keyed by ``keys``.
+
+    Matched keys are replaced by the update (the largest ``order`` wins within
+    the updates), new keys are inserted, and other rows stay. Only the
+    partitions the updates touch are read and rewritten: their merged rows are
+    checkpointed to the shared folder and written back with dynamic partition
+    overwrite, so untouched partitions keep their files. Merging the same
+    updates again leaves the table unchanged.
+    """
+    from strata.operators.reconcile import latest_per_key
+
+    options = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {check_name(table)}").collect()}
+    if "partitionOverwriteMode=dynamic" not in (options.get("Storage Properties") or ""):
+        raise ValueError(f"{table} must be created with partitionOverwriteMode=dynamic to merge into it")
+    cols = [c.name for c in spark.catalog.listColumns(table)]
+    incoming = _by_name(updates, spark, table)
+    touched = incoming.select(partition_by).distinct()
+    current = spark.table(table).join(touched, partition_by, "left_semi").select(*cols)
+    merged = latest_per_key(current, incoming, list(keys), order).select(*cols).checkpoint(eager=True)
+    insert_partitions(merged, table, overwrite=True)

@@ -128,3 +128,31 @@ def test_partition_filter_reaches_scan(spark, data_dir):
     state = jobs._busiest_state(jobs._cases(spark, root))
     plan = spark.table(cases_t).where(F.col("state") == state)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(state" in plan
+
+
+def test_merge_into_keyed_table(spark, data_dir):
+    from strata.session import run_folder, unique_name
+    from strata.sources import catalog as C
+
+    root = f"{data_dir}/odd"
+    location = run_folder(spark, "merge_test")
+    db = unique_name("keyed")
+    C.create_database(spark, db, f"{location}/db")
+    table = jobs.create_keyed_case_table(spark, f"{db}.case_days", f"{location}/t")
+    rows = jobs.keyed_case_rows(jobs._cases(spark, root))
+    early = rows.where("case_date < DATE'2020-09-01'")
+    C.merge_into(spark, table, early, ["state", "case_date"], "sno", "case_month")
+    C.merge_into(spark, table, rows, ["state", "case_date"], "sno", "case_month")
+    once = sorted(map(tuple, spark.table(table).collect()), key=str)
+    C.merge_into(spark, table, rows, ["state", "case_date"], "sno", "case_month")
+    again = sorted(map(tuple, spark.table(table).collect()), key=str)
+    assert once == again
+    want = sorted(map(tuple, jobs.upsert_case_days(spark, root).collect()), key=str)
+    assert sorted((r[:6] for r in once), key=str) == want
+    # A later report for an existing key replaces it; other keys stay.
+    first = spark.table(table).orderBy("state", "case_date").limit(1)
+    bumped = first.withColumn("sno", F.col("sno") + 10**9).withColumn("confirmed", F.lit(-1))
+    C.merge_into(spark, table, bumped, ["state", "case_date"], "sno", "case_month")
+    after = spark.table(table)
+    assert after.count() == len(once)
+    assert after.where("confirmed = -1").count() == 1
