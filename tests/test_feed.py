@@ -149,3 +149,53 @@ def test_landed_summary_matches_batch(spark, data_dir):
     days = FD.first_per_quote_day(FD.usable_quotes(FD.parse_messages(jobs._messages(spark, root))))
     rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in FD.feed_price_summary(days).collect()])
     assert got.where(F.col("days") <= 0).count() == 0
+
+
+def _write_topic(spark, root, folder, files):
+    """Split the stored messages by offset into ``files`` files, written one
+    after another (so the folder lists them in offset order)."""
+    msgs = spark.read.parquet(f"{root}/quote_messages.parquet")
+    offsets = sorted(r.msg_offset for r in msgs.select("msg_offset").collect())
+    step = -(-len(offsets) // files)
+    for i in range(files):
+        chunk = offsets[i * step:(i + 1) * step]
+        if chunk:
+            msgs.where(F.col("msg_offset").between(chunk[0], chunk[-1])).coalesce(1).write.parquet(
+                f"{folder}/part{i:02d}")
+    return step
+
+
+def _wait_for_batches(query, n, timeout=120):
+    import time
+
+    start = time.time()
+    while time.time() - start < timeout:
+        done = [p for p in query.recentProgress if p["numInputRows"] > 0]
+        if len(done) >= n:
+            return
+        time.sleep(0.2)
+    raise AssertionError("stream made no progress")
+
+
+def test_stop_and_resume_lands_every_row_once(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    per_file = _write_topic(spark, root, str(tmp_path / "topic"), 6)
+    source = SF.FeedSource(fmt="parquet", path=str(tmp_path / "topic") + "/*", messages_per_file=per_file)
+    messages = jobs._messages(spark, root)
+    expected_days = [tuple(r) for r in FD.first_per_quote_day(FD.usable_quotes(FD.parse_messages(messages))).collect()]
+    expected_rows = [tuple(r) for r in FD.usable_quotes(FD.parse_messages(messages)).collect()]
+
+    out_days = str(tmp_path / "days")
+    query = SF.start_deduped_feed(spark, source, out_days, max_per_batch=per_file, continuous=True)
+    _wait_for_batches(query, 2)
+    query.stop()
+    assert 0 < SF.read_days(spark, out_days).count() < len(expected_days)
+    resumed = SF.run_deduped_feed(spark, source, out_days, max_per_batch=per_file)
+    rows_equal([tuple(r) for r in resumed.collect()], expected_days)
+
+    out_feed = str(tmp_path / "feed")
+    for q in SF.start_market_feed(spark, source, out_feed, max_per_batch=per_file, continuous=True):
+        _wait_for_batches(q, 1)
+        q.stop()
+    landed = SF.run_market_feed(spark, source, out_feed, max_per_batch=per_file)
+    rows_equal([tuple(r) for r in landed.collect()], expected_rows)
