@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.calendar import calendar_parts
 from strata.functions.labels import decode_labels
+from strata.session import shared_root
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
@@ -36,6 +37,7 @@ def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str], partiti
     numbers come from the same materialised data even if a task is retried.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *_asc(order_by)).withColumn("_part", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.functions.numbers import format_measures
 from strata.operators import prices as P
-from strata.session import run_concurrently, run_folder
+from strata.session import run_concurrently, run_folder, shared_root
 from strata.sources.files import read_csv_typed, read_table, write_csv_report
 
 CLOSE_THRESHOLD = 60
@@ -222,6 +222,7 @@ def run_price_reports(
         quotes = spark.read.schema(schemas.QUOTES).format(fmt).load(source)
 
     figures = P.report_figures(quotes, close_threshold=close_threshold, high_threshold=high_threshold)
+    shared_root(spark)
     figures = figures.checkpoint(eager=True)
     per_symbol = figures.where(F.col("level") == "group").select(
         "symbol", "mean_close", "max_vol", "min_vol", "close_cnt", "high_cnt", "total_cnt",

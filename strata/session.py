@@ -27,15 +27,16 @@ def shared_root(spark: SparkSession) -> str:
     absent setting is an error: a machine-local folder would not be visible to
     other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not _is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="strata-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 

@@ -256,7 +256,9 @@ def merge_into(spark: SparkSession, table: str, updates: DataFrame, keys: Sequen
     updates again leaves the table unchanged.
     """
     from strata.operators.reconcile import latest_per_key
+    from strata.session import shared_root
 
+    shared_root(spark)
     options = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {check_name(table)}").collect()}
     if "partitionOverwriteMode=dynamic" not in (options.get("Storage Properties") or ""):
         raise ValueError(f"{table} must be created with partitionOverwriteMode=dynamic to merge into it")

@@ -91,3 +91,11 @@ def test_text_csv_writer_is_overwrite(spark, tmp_path):
     write_csv_report(df, str(tmp_path / "r"))
     write_csv_report(df, str(tmp_path / "r"))
     assert spark.read.option("header", "true").csv(str(tmp_path / "r")).count() == 1
+
+
+def test_shared_root_registers_checkpoint_folder(spark):
+    from strata.session import shared_root
+
+    root = shared_root(spark)
+    assert root and spark.sparkContext.getCheckpointDir()
+    assert run_folder(spark, "x") != run_folder(spark, "x")
