@@ -73,3 +73,28 @@ def latest_posts(versions: DataFrame, n: int = 200, include_reposts: bool = Fals
         .where(F.col("_rank") <= n)
         .select("id", "user", F.col("full_text").alias("text"), "favorite_count", "retweet_count", "created_at")
     )
+
+
+def engagement_growth(posts: DataFrame) -> DataFrame:
+    """Per post fetched at more than one time: favorite and repost counts at
+    the first and the latest fetch, and their change.
+
+    Earliest and latest fetch come from ``min``/``max`` of structs led by the
+    fetch time (the larger counts break a tie), so the work is one partial
+    aggregation per post id.
+    """
+    first = F.min(F.struct("fetched_at", F.col("favorite_count"), F.col("retweet_count")))
+    last = F.max(F.struct("fetched_at", F.col("favorite_count"), F.col("retweet_count")))
+    return (
+        posts.groupBy("id")
+        .agg(first.alias("_a"), last.alias("_b"), F.countDistinct("fetched_at").alias("_fetches"))
+        .where(F.col("_fetches") > 1)
+        .select(
+            "id",
+            F.col("_fetches").alias("fetches"),
+            F.col("_a.fetched_at").alias("first_fetched_at"),
+            F.col("_b.fetched_at").alias("last_fetched_at"),
+            (F.col("_b.favorite_count") - F.col("_a.favorite_count")).alias("favorites_gained"),
+            (F.col("_b.retweet_count") - F.col("_a.retweet_count")).alias("reposts_gained"),
+        )
+    )

@@ -77,3 +77,22 @@ FROM (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY created_at DESC,
       FROM v WHERE is_repost = false AND "user" IS NOT NULL)
 WHERE r <= 200
 """
+
+
+def post_engagement_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per post fetched more than once: the change of favorite and repost
+    counts between its first and latest fetch."""
+    return PO.engagement_growth(_posts(spark, root))
+
+
+POST_ENGAGEMENT_GROWTH_SQL = """
+WITH f AS (SELECT id, fetched_at, favorite_count, retweet_count,
+                  row_number() OVER (PARTITION BY id ORDER BY fetched_at, favorite_count, retweet_count) AS a,
+                  row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, favorite_count DESC,
+                                                  retweet_count DESC) AS b
+           FROM posts),
+n AS (SELECT id, count(DISTINCT fetched_at) AS fetches FROM posts GROUP BY id HAVING count(DISTINCT fetched_at) > 1)
+SELECT n.id, n.fetches, x.fetched_at AS first_fetched_at, y.fetched_at AS last_fetched_at,
+       y.favorite_count - x.favorite_count AS favorites_gained, y.retweet_count - x.retweet_count AS reposts_gained
+FROM n JOIN f x ON x.id = n.id AND x.a = 1 JOIN f y ON y.id = n.id AND y.b = 1
+"""

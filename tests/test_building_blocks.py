@@ -99,3 +99,13 @@ def test_shared_root_registers_checkpoint_folder(spark):
     root = shared_root(spark)
     assert root and spark.sparkContext.getCheckpointDir()
     assert run_folder(spark, "x") != run_folder(spark, "x")
+
+
+def test_command_line_runs_a_pipeline(spark, data_dir):
+    from strata.cli import main
+
+    out = run_folder(spark, "cli")
+    assert main(["price-reports", "--input", f"{data_dir}/sf0.001/quotes.parquet", "--output", out]) == 0
+    assert spark.read.option("header", "true").csv(f"{out}/price_summary").count() > 0
+    posts_out = run_folder(spark, "cli_posts")
+    assert main(["post-etl", "--posts", f"{data_dir}/sf0.001/posts.parquet", "--output", posts_out]) == 0

@@ -22,6 +22,7 @@ CASES = [
     (post_jobs.user_post_stats, post_jobs.USER_POST_STATS_SQL),
     (post_jobs.post_etl, post_jobs.POST_ETL_SQL),
     (post_jobs.post_csv_round_trip, post_jobs.POST_CSV_ROUND_TRIP_SQL),
+    (post_jobs.post_engagement_growth, post_jobs.POST_ENGAGEMENT_GROWTH_SQL),
 ]
 
 
