@@ -6,6 +6,8 @@ exactly, and those copies count once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,28 +92,36 @@ def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, NaNs (double columns), distinct non-NULL
     values (NaN one value, -0.0 equal to 0.0), and the table's repeated rows.
 
-    All per-column figures come from one aggregation; repeated rows from a
-    second one over all columns.
+    NULL and NaN counts come from one aggregation. Each column's distinct
+    count is its own branch (a one-column scan, partial distinct, count); the
+    branches form one union, so Spark runs them side by side and no row is
+    copied once per column.
     """
     doubles = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        value = _zero_signed(c) if c in doubles else F.col(c)
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"{c}__null"),
-            (F.count_if(F.isnan(c)) if c in doubles else F.lit(0).cast("bigint")).alias(f"{c}__nan"),
-            F.countDistinct(value).alias(f"{c}__distinct"),
-        ]
-    figures = df.agg(*aggs)
+    counts = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"{c}__null") for c in df.columns],
+        *[(F.count_if(F.isnan(c)) if c in doubles else F.lit(0).cast("bigint")).alias(f"{c}__nan")
+          for c in df.columns],
+    )
     distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    both = figures.unionByName(distinct_rows, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in figures.columns + ["_distinct_rows"]]
+    figures = counts.unionByName(distinct_rows, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in counts.columns + ["_distinct_rows"]]
     )
-    stack = ", ".join(f"'{c}', `{c}__null`, `{c}__nan`, `{c}__distinct`" for c in df.columns)
-    return both.selectExpr(
-        f"stack({len(df.columns)}, {stack}) AS (column_name, null_count, nan_count, distinct_count)",
-        "_rows", "_distinct_rows",
-    ).select(
+    stack = ", ".join(f"'{c}', `{c}__null`, `{c}__nan`" for c in df.columns)
+    per_column = figures.selectExpr(
+        f"stack({len(df.columns)}, {stack}) AS (column_name, null_count, nan_count)", "_rows", "_distinct_rows"
+    )
+    branches = []
+    for c in df.columns:
+        value = _zero_signed(c) if c in doubles else F.col(c)
+        branches.append(
+            df.select(value.alias("_v")).where(F.col("_v").isNotNull()).distinct()
+            .agg(F.count(F.lit(1)).alias("distinct_count"))
+            .select(F.lit(c).alias("column_name"), "distinct_count")
+        )
+    distinct_counts = reduce(DataFrame.unionByName, branches)
+    return per_column.join(distinct_counts, "column_name").select(
         "column_name",
         F.col("_rows").alias("row_count"),
         "null_count", "nan_count", "distinct_count",
