@@ -38,7 +38,7 @@ WAREHOUSE_TESTS = T.StructType([
     T.StructField("positive", T.IntegerType()), T.StructField("state", T.StringType()),
 ])
 
-# DuckDB forms of the two date rules, for the reference statements below.
+# DuckDB forms of the two date rules, for the equivalent SQL statements below.
 _DUCK_DAY_FIRST = (
     "CASE WHEN regexp_full_match({s}, '[0-9]{{1,2}}/[0-9]{{1,2}}/([0-9]{{4}}|[0-9]{{2}})') "
     "THEN try_cast(printf('%04d-%02d-%02d', "

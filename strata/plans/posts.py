@@ -52,7 +52,7 @@ def post_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_text(spark, path, schemas.FLAT_POSTS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 FLATTEN_POSTS_SQL = """
 SELECT id, "user".screen_name AS "user", full_text AS text, favorite_count, retweet_count, created_at FROM posts

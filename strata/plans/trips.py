@@ -219,7 +219,7 @@ def trip_day_partitions(spark: SparkSession, root: str, reprocess_from: str = "2
     return spark.read.schema(TRIP_DAY_SCHEMA).parquet(path).select(*TRIP_DAY_SCHEMA.fieldNames())
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _COLS = ", ".join(TRIP_COLUMNS)
 _ORDER_ALL = ", ".join(f"{c} NULLS FIRST" for c in TRIP_COLUMNS)

@@ -64,7 +64,7 @@ def latest_weather_per_city(spark: SparkSession, root: str) -> DataFrame:
     return W.latest_per_city(W.observations(_payloads(spark, root)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _DUCK_CLASSIFIED = """
 WITH p AS (

@@ -34,7 +34,7 @@ def _reason(payload):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_quarantine_reasons_match_reference_parser(spark, data_dir, folder):
+def test_quarantine_reasons_match_independent_parser(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     rows = spark.read.parquet(f"{root}/quote_messages.parquet").collect()
     want = {r.msg_offset: _reason(r.payload) for r in rows if _reason(r.payload)}

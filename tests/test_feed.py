@@ -17,7 +17,7 @@ LONGS = {"Volume"}
 
 
 def _brute_parse(payload):
-    """Reference parser: Python's json (which accepts NaN) and strict types."""
+    """Independent parser: Python's json (which accepts NaN) and strict types."""
     try:
         obj = json.loads(payload) if payload is not None else None
     except ValueError:
@@ -53,7 +53,7 @@ def _expected_parsed(spark, root):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_consume_matches_reference_parser(spark, data_dir, folder):
+def test_consume_matches_independent_parser(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     got = [tuple(r) for r in jobs.consume_quote_messages(spark, root).collect()]
     rows_equal(got, _expected_parsed(spark, root))
