@@ -213,3 +213,20 @@ def daily_increase(days: DataFrame, key: str = "state", date: str = "case_date",
     return days.select(
         key, date, value, (F.col(value).cast("bigint") - F.lag(value).over(w)).alias(name)
     )
+
+
+def state_name_variants(cases: DataFrame, tests: DataFrame) -> DataFrame:
+    """Raw state spellings that fold to the same name (trimmed, lower case),
+    with their row counts in each table. Only names written more than one way
+    are listed: such variants never line up in the exact-match joins."""
+    spelled = (
+        cases.select("state", F.lit(1).alias("_c"), F.lit(0).alias("_t"))
+        .unionByName(tests.select("state", F.lit(0).alias("_c"), F.lit(1).alias("_t")))
+        .groupBy("state")
+        .agg(F.sum("_c").cast("bigint").alias("case_rows"), F.sum("_t").cast("bigint").alias("test_rows"))
+        .withColumn("folded", F.lower(F.trim("state")))
+    )
+    multi = spelled.groupBy("folded").agg(F.count(F.lit(1)).alias("_spellings")).where(F.col("_spellings") > 1)
+    return spelled.join(multi, "folded").select(
+        "folded", "state", F.col("_spellings").alias("spellings"), "case_rows", "test_rows"
+    )

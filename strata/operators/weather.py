@@ -96,3 +96,19 @@ def latest_per_city(obs: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("recorded_at", "fetch_id", *rest)).alias("_b"))
     )
     return best.select(*[F.col("city") if c == "city" else F.col(f"_b.{c}").alias(c) for c in OBSERVATION_COLUMNS])
+
+
+def fetch_quality(parsed: DataFrame) -> DataFrame:
+    """Per requested city: requests, usable responses, the share usable, and
+    the count of each rejection reason, plus the last request time."""
+    reason = F.col("reason")
+    return parsed.groupBy("city_query").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(reason.isNull()).alias("usable"),
+        (F.count_if(reason.isNull()) * 100.0 / F.count(F.lit(1))).alias("usable_pct"),
+        F.count_if(reason == "status").alias("bad_status"),
+        F.count_if(reason == "no_body").alias("no_body"),
+        F.count_if(reason == "unparseable").alias("unparseable"),
+        F.count_if(reason == "no_name").alias("no_name"),
+        F.max("requested_at").alias("last_requested_at"),
+    )

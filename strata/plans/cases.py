@@ -552,3 +552,16 @@ SELECT coalesce(cs.state, ts.state) AS state, coalesce(case_rows, 0) AS case_row
        coalesce(j.consistent_rows, 0) AS consistent_rows
 FROM cs FULL JOIN ts ON cs.state = ts.state LEFT JOIN j ON j.state = coalesce(cs.state, ts.state)
 """
+
+
+def state_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """State names written more than one way across cases and tests, with row counts."""
+    return R.state_name_variants(_cases(spark, root), _tests(spark, root))
+
+
+STATE_NAME_VARIANTS_SQL = """
+WITH s AS (SELECT state, sum(c)::BIGINT AS case_rows, sum(t)::BIGINT AS test_rows, lower(trim(state)) AS folded
+           FROM (SELECT state, 1 AS c, 0 AS t FROM cases UNION ALL SELECT state, 0, 1 FROM tests) GROUP BY state),
+m AS (SELECT folded, count(*) AS spellings FROM s GROUP BY folded HAVING count(*) > 1)
+SELECT s.folded, s.state, m.spellings, s.case_rows, s.test_rows FROM s JOIN m ON s.folded = m.folded
+"""

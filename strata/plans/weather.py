@@ -107,3 +107,20 @@ SELECT fetch_id, city, description, temp_c, min_temp_c, max_temp_c, pressure, hu
 FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY recorded_at DESC, fetch_id DESC) AS rn
       FROM o WHERE recorded_at IS NOT NULL) WHERE rn = 1
 """
+
+
+def weather_fetch_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested city: how many responses were usable and why the others were not."""
+    return W.fetch_quality(W.parse_responses(_payloads(spark, root)))
+
+
+WEATHER_FETCH_QUALITY_SQL = _DUCK_CLASSIFIED + """
+SELECT city_query, count(*) AS requests, count(*) FILTER (WHERE reason IS NULL) AS usable,
+       100.0 * count(*) FILTER (WHERE reason IS NULL) / count(*) AS usable_pct,
+       count(*) FILTER (WHERE reason = 'status') AS bad_status,
+       count(*) FILTER (WHERE reason = 'no_body') AS no_body,
+       count(*) FILTER (WHERE reason = 'unparseable') AS unparseable,
+       count(*) FILTER (WHERE reason = 'no_name') AS no_name,
+       max(requested_at) AS last_requested_at
+FROM p GROUP BY city_query
+"""

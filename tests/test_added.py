@@ -4,7 +4,7 @@ import pytest
 
 from strata.operators import feed as FD
 from strata.plans import feed as feed_jobs
-from strata.plans import prices, trips
+from strata.plans import cases, prices, trips, weather
 from tests.compare import check_against_sql
 
 
@@ -13,7 +13,10 @@ from tests.compare import check_against_sql
     (prices.quote_gap_days, prices.QUOTE_GAP_DAYS_SQL),
     (trips.trip_anomaly_counts, trips.TRIP_ANOMALY_COUNTS_SQL),
     (trips.star_round_trip_check, trips.STAR_ROUND_TRIP_CHECK_SQL),
-], ids=["quote_gap_days", "trip_anomaly_counts", "star_round_trip_check"])
+    (weather.weather_fetch_quality, weather.WEATHER_FETCH_QUALITY_SQL),
+    (cases.state_name_variants, cases.STATE_NAME_VARIANTS_SQL),
+], ids=["quote_gap_days", "trip_anomaly_counts", "star_round_trip_check", "weather_fetch_quality",
+        "state_name_variants"])
 def test_against_sql(spark, data_dir, folder, job, sql):
     root = f"{data_dir}/{folder}"
     check_against_sql(job(spark, root), sql, root)
