@@ -226,11 +226,14 @@ def discover_table(spark: SparkSession, path: str, name: str, fmt: str = "parque
     """Register a table over landed files, inferring columns and partitions.
 
     Partitions found in the folder layout are added to the catalog, so files
-    landed later become visible after another call.
+    landed later become visible after another call (which refreshes an
+    existing table instead of creating it).
     """
-    spark.catalog.createTable(check_name(name), path=path, source=fmt)
+    if not spark.catalog.tableExists(check_name(name)):
+        spark.catalog.createTable(name, path=path, source=fmt)
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
     return name
 
 

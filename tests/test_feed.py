@@ -66,8 +66,11 @@ def test_market_feed_lands_usable_rows_and_restarts_cleanly(spark, data_dir, fol
     out = str(tmp_path / "feed")
     first = SF.run_market_feed(spark, jobs.message_folder(root), out, table=f"landed_{folder.replace('.', '_')}")
     rows_equal([tuple(r) for r in first.collect()], want)
-    again = SF.run_market_feed(spark, jobs.message_folder(root), out)
+    table = f"landed_{folder.replace('.', '_')}"
+    again = SF.run_market_feed(spark, jobs.message_folder(root), out, table=table)
     assert again.count() == len(want)
+    reasons = {r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert reasons <= {"no_payload", "unparseable", "no_symbol"}
     bad = spark.read.parquet(f"{out}/quarantine").count()
     assert bad + len(want) == spark.read.parquet(f"{root}/quote_messages.parquet").count()
 
