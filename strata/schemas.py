@@ -25,7 +25,7 @@ QUOTES = T.StructType([
 ])
 
 # Column headers of the raw quote files and message payloads, in the order of
-# QUOTES (the misspelling of the last one is the source's own).
+# QUOTES (the last one is spelled as the files spell it).
 QUOTE_RAW_NAMES = [
     "Date", "Symbol", "Series", "Prev Close", "Open", "High", "Low", "Last",
     "Close", "VWAP", "Volume", "Turnover", "Trades", "Deliverable Volume",
