@@ -102,3 +102,13 @@ def test_quartiles_within_rank_error(spark, data_dir):
             exact = math.ceil(qq * n)
             allowed = set(vals[max(0, exact - 1 - tol): exact + tol])
             assert getattr(got[sym], name) in allowed
+
+
+def test_every_tied_peak_day_is_reported(spark):
+    d1, d2, d3 = dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2020, 1, 3)
+    df = _bars(spark, [_row(d1, high=90.0), _row(d2, high=90.0), _row(d3, high=85.0), _row(d2, high=90.0),
+                       _row(d3, high=None), _row(d1, high=5.0, symbol="CD")])
+    got = sorted((r.symbol, r.date) for r in P.peak_rows(df).collect())
+    assert got == [("AB", d1), ("AB", d2), ("AB", d2), ("CD", d1)]
+    none = _bars(spark, [_row(d1, high=None, symbol="EF")])
+    assert P.peak_rows(none).count() == 0
