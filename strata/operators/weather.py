@@ -7,6 +7,8 @@ a missing or NULL field gives NULL, never an error.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +41,10 @@ def parse_responses(payloads: DataFrame) -> DataFrame:
     )
 
 
-def flatten_weather(parsed: DataFrame) -> DataFrame:
+def flatten_weather(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Usable responses as observations: city, first description, Celsius
-    temperatures, pressure, humidity, wind speed, and local times."""
+    temperatures, pressure, humidity, wind speed, and local times; columns in
+    ``keep`` are carried along after them."""
     w = F.col("_w")
     tz = w["timezone"]
     return parsed.where(F.col("reason").isNull()).select(
@@ -57,6 +60,7 @@ def flatten_weather(parsed: DataFrame) -> DataFrame:
         epoch_to_local(w["dt"], tz).alias("recorded_at"),
         epoch_to_local(w["sys"]["sunrise"], tz).alias("sunrise_at"),
         epoch_to_local(w["sys"]["sunset"], tz).alias("sunset_at"),
+        *keep,
     )
 
 
@@ -112,3 +116,20 @@ def fetch_quality(parsed: DataFrame) -> DataFrame:
         F.count_if(reason == "no_name").alias("no_name"),
         F.max("requested_at").alias("last_requested_at"),
     )
+
+
+def latest_per_city_and_day(parsed: DataFrame) -> DataFrame:
+    """Per city and request day: the latest observation fetched that day
+    (latest ``recorded_at``, ties to the larger fetch id), i.e. the current
+    conditions a daily run would have reported."""
+    obs = flatten_weather(parsed, keep=["requested_at"]).withColumn("request_day", F.to_date("requested_at"))
+    rest = [c for c in OBSERVATION_COLUMNS if c not in ("city", "recorded_at", "fetch_id")]
+    best = (
+        obs.where(F.col("recorded_at").isNotNull())
+        .groupBy("city", "request_day")
+        .agg(F.max(F.struct("recorded_at", "fetch_id", *rest)).alias("_b"))
+    )
+    return best.select(
+        "city", "request_day",
+        *[F.col(f"_b.{c}").alias(c) for c in OBSERVATION_COLUMNS if c != "city"],
+    )

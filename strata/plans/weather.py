@@ -124,3 +124,19 @@ SELECT city_query, count(*) AS requests, count(*) FILTER (WHERE reason IS NULL)
        max(requested_at) AS last_requested_at
 FROM p GROUP BY city_query
 """
+
+
+def daily_city_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and request day: the latest observation fetched that day."""
+    return W.latest_per_city_and_day(W.parse_responses(_payloads(spark, root)))
+
+
+DAILY_CITY_CONDITIONS_SQL = _DUCK_CLASSIFIED.replace(
+    "  SELECT fetch_id, json_extract_string(body, '$.name') AS city,",
+    "  SELECT fetch_id, CAST(requested_at AS DATE) AS request_day, json_extract_string(body, '$.name') AS city,",
+) + """
+SELECT city, request_day, fetch_id, description, temp_c, min_temp_c, max_temp_c, pressure, humidity, wind_speed,
+       recorded_at, sunrise_at, sunset_at
+FROM (SELECT *, row_number() OVER (PARTITION BY city, request_day ORDER BY recorded_at DESC, fetch_id DESC) AS rn
+      FROM o WHERE recorded_at IS NOT NULL) WHERE rn = 1
+"""

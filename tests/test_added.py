@@ -15,8 +15,9 @@ from tests.compare import check_against_sql
     (trips.star_round_trip_check, trips.STAR_ROUND_TRIP_CHECK_SQL),
     (weather.weather_fetch_quality, weather.WEATHER_FETCH_QUALITY_SQL),
     (cases.state_name_variants, cases.STATE_NAME_VARIANTS_SQL),
+    (weather.daily_city_conditions, weather.DAILY_CITY_CONDITIONS_SQL),
 ], ids=["quote_gap_days", "trip_anomaly_counts", "star_round_trip_check", "weather_fetch_quality",
-        "state_name_variants"])
+        "state_name_variants", "daily_city_conditions"])
 def test_against_sql(spark, data_dir, folder, job, sql):
     root = f"{data_dir}/{folder}"
     check_against_sql(job(spark, root), sql, root)
