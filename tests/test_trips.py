@@ -99,3 +99,11 @@ def test_approximations_within_bounds(spark, data_dir, folder):
         for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             exact_rank = math.ceil(q * n)
             assert getattr(quant[code], name) in set(vals[max(0, exact_rank - 1 - tol): exact_rank + tol])
+
+
+def test_broadcast_hint_follows_the_proven_bound(spark):
+    small = spark.range(5)
+    assert "broadcast" in small.hint("broadcast")._jdf.queryExecution().logical().toString().lower()
+    hinted = S.broadcast_if_small(small, 10)._jdf.queryExecution().logical().toString().lower()
+    plain = S.broadcast_if_small(small, 3)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" in hinted and "broadcast" not in plain
