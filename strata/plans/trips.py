@@ -99,12 +99,12 @@ def run_trip_star(spark: SparkSession, source: str, out: str, fmt: str = "parque
     else:
         raw = spark.read.schema(schemas.TRIPS).format(fmt).load(source)
     distinct = S.dedupe_rows(raw)
-
-    run_concurrently(
-        (lambda n=n: build_dimension(raw, n).write.mode("overwrite").parquet(f"{out}/{n}")) for n in DIMENSIONS
-    )
+    # The seven dimension writes and the numbering of the trips are independent
+    # jobs; they are submitted together.
+    tasks = [(lambda n=n: build_dimension(raw, n).write.mode("overwrite").parquet(f"{out}/{n}")) for n in DIMENSIONS]
+    tasks.append(lambda: S.add_surrogate_key(distinct, "trip_id", TRIP_COLUMNS))
+    trips = run_concurrently(tasks, max_workers=len(tasks))[-1]
     written = {name: spark.read.parquet(f"{out}/{name}") for name in DIMENSIONS}
-    trips = S.add_surrogate_key(distinct, "trip_id", TRIP_COLUMNS)
     fact = _fact(trips, written, null_safe=True, max_broadcast_rows=max_broadcast_rows, with_trip_id=True)
     fact.write.mode("overwrite").parquet(f"{out}/fact_table")
     written["fact_table"] = spark.read.parquet(f"{out}/fact_table")
