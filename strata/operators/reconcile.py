@@ -40,16 +40,17 @@ def align_daily(cases: DataFrame, tests: DataFrame) -> DataFrame:
     )
 
 
-def pair_by_state(cases: DataFrame, tests: DataFrame, rows_per_task: int = 200_000) -> DataFrame:
+def pair_by_state(cases: DataFrame, tests: DataFrame, pairs_per_task: int = 1_000_000) -> DataFrame:
     """Every case row paired with every test row of the same state.
 
     The output is quadratic per state by definition. The join is salted by
-    state size so that a state holding a large share of the rows is spread over
-    many tasks (see :func:`strata.operators.skew.salted_pairs`).
+    each state's pair count, so a state holding a large share of the rows is
+    spread over many tasks of about ``pairs_per_task`` pairs each (see
+    :func:`strata.operators.skew.salted_pairs`).
     """
     c = cases.select("state", "confirmed", "case_date", F.col("sno").alias("_row"))
     t = tests.select("state", "positive", "test_date")
-    return salted_pairs(c, t, "state", "_row", rows_per_task).select(
+    return salted_pairs(c, t, "state", "_row", pairs_per_task).select(
         "confirmed", "positive", "state", "case_date", "test_date"
     )
 

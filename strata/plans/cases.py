@@ -421,8 +421,7 @@ def stage_raw(spark: SparkSession, cases: DataFrame, tests: DataFrame, database:
     cases_raw, tests_raw = f"{database}.cases_raw", f"{database}.tests_raw"
     C.create_table(spark, cases_raw, schemas.CASES)
     C.create_table(spark, tests_raw, schemas.TESTS)
-    C.append_rows(cases, cases_raw)
-    C.append_rows(tests, tests_raw)
+    run_concurrently([lambda: C.append_rows(cases, cases_raw), lambda: C.append_rows(tests, tests_raw)])
     return cases_raw, tests_raw
 
 

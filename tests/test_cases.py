@@ -92,7 +92,7 @@ def test_weighted_totals_and_pairs(spark):
     tests = [(1, "5/1/2020", "S", 10, 0, 1), (2, "5/2/2020", "S", 20, 0, 5), (3, "5/3/2020", "S", 30, 0, 9)]
     c, t = _warehouse(spark, cases, tests)
     assert R.pair_by_state(c, t).count() == 6
-    assert R.pair_by_state(c, t, rows_per_task=1).count() == 6
+    assert R.pair_by_state(c, t, pairs_per_task=1).count() == 6
     w = R.joined_state_totals(c, t).collect()[0]
     u = R.joined_state_totals(c, t, weighted=False).collect()[0]
     assert (w.k, w.total_samples, u.k, u.total_samples) == (9, 120, 3, 60)
@@ -111,7 +111,10 @@ def test_salted_pairs_match_plain_join(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     c, t = jobs._warehouse_rows(spark, root)
     plain = c.join(t, "state").count()
-    assert R.pair_by_state(c, t, rows_per_task=7).count() == plain
+    assert R.pair_by_state(c, t, pairs_per_task=7).count() == plain
+    got = sorted(map(tuple, R.pair_by_state(c, t, pairs_per_task=50).collect()), key=str)
+    want = sorted(map(tuple, c.join(t, "state").select("confirmed", "positive", "state", "case_date", "test_date").collect()), key=str)
+    assert got == want
 
 
 def test_upsert_rerun_is_unchanged(spark, data_dir):
