@@ -159,3 +159,16 @@ def test_merge_into_keyed_table(spark, data_dir):
     after = spark.table(table)
     assert after.count() == len(once)
     assert after.where("confirmed = -1").count() == 1
+
+
+def test_hot_state_pairs_spread_over_tasks(spark):
+    # Made-up rows: one state holds most case and test rows.
+    cases = [(i, "1/5/2020", "HOT" if i % 10 else f"S{i}", 0, 0, i) for i in range(1, 401)]
+    tests = [(i, "5/1/2020", "HOT" if i % 10 else f"S{i}", 1, 0, i) for i in range(1, 201)]
+    c, t = _warehouse(spark, cases, tests)
+    pairs = R.pair_by_state(c, t, pairs_per_task=2_000)
+    hot = pairs.where(F.col("state") == "HOT")
+    assert hot.count() == 360 * 180
+    assert pairs.count() == 360 * 180 + 20
+    tasks = hot.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1
