@@ -44,6 +44,7 @@ def test_against_sql(spark, data_dir, folder, job, sql, ordered):
     check_against_sql(job(spark, root), sql, root, ordered=ordered)
 
 
+# Date strings, cases and tests below are made up for the tests.
 DAY_FIRST = [
     ("5/4/2020", dt.date(2020, 4, 5)), ("05/4/2020", dt.date(2020, 4, 5)), ("05/04/20", dt.date(2020, 4, 5)),
     ("15/4/2020", dt.date(2020, 4, 15)), ("15/04/20", dt.date(2020, 4, 15)), ("15/04/99", dt.date(2099, 4, 15)),

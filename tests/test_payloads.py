@@ -33,6 +33,7 @@ def test_against_sql(spark, data_dir, folder, job, sql):
     check_against_sql(job(spark, root), sql, root)
 
 
+# Weather responses below are made up for the tests.
 def _payload_rows(spark, rows):
     return spark.createDataFrame(
         [(i, "Town,ZZ", dt.datetime(2024, 1, 1), status, body) for i, (status, body) in enumerate(rows)],

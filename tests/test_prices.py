@@ -31,6 +31,7 @@ def test_against_sql(spark, data_dir, folder, job, sql, ordered):
     check_against_sql(job(spark, root), sql, root, ordered=ordered, rel=1e-7)
 
 
+# Daily bars below are made up for the tests.
 def _bars(spark, rows):
     return spark.createDataFrame(rows, schemas.QUOTES)
 

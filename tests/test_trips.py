@@ -37,6 +37,7 @@ def test_against_sql(spark, data_dir, folder, job, sql):
     check_against_sql(job(spark, root), sql, root, rel=1e-7)
 
 
+# Trip records below are made up for the tests.
 def _trip(pickup, dropoff=None, rate=1, payment=1, distance=1.0, fare=10.0):
     return (1, pickup, dropoff, 1, distance, -73.9, 40.7, rate, "N", -73.8, 40.6, payment,
             fare, 0.0, 0.5, 1.0, 0.0, 0.3, fare + 1.8)
