@@ -2,6 +2,7 @@
 
 from strata.functions.calendar import calendar_parts, truncate_to_date
 from strata.functions.dates import (
+    parse_dates_by_shape,
     parse_day_first,
     parse_month_first,
     reformat_dates,
@@ -18,6 +19,7 @@ __all__ = [
     "epoch_to_local",
     "format_measures",
     "kelvin_to_celsius",
+    "parse_dates_by_shape",
     "parse_day_first",
     "parse_month_first",
     "reformat_dates",
