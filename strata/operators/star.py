@@ -91,6 +91,12 @@ def build_fact(trips: DataFrame, dims: Mapping[str, tuple[DataFrame, Sequence[st
     ``null_safe`` a NULL key matches the NULL member, so no trip is lost;
     otherwise the joins are plain inner joins and a trip with a NULL key drops
     out. Output columns: ``keep`` followed by the ids in ``dims`` order.
+
+    Each join is many-to-one. Small dimensions should arrive broadcast (see
+    :func:`broadcast_if_small`); large ones join by sort-merge, where a key
+    holding a large share of the trips (a busy pickup stand) is split across
+    tasks by adaptive execution's skew-join handling, with the one matching
+    dimension row copied to each split.
     """
     fact = trips
     ids = []
