@@ -109,3 +109,25 @@ def test_command_line_runs_a_pipeline(spark, data_dir):
     assert spark.read.option("header", "true").csv(f"{out}/price_summary").count() > 0
     posts_out = run_folder(spark, "cli_posts")
     assert main(["post-etl", "--posts", f"{data_dir}/sf0.001/posts.parquet", "--output", posts_out]) == 0
+
+
+def test_command_line_runs_every_pipeline(spark, data_dir):
+    from strata.cli import main
+    from strata.session import unique_name
+
+    root = f"{data_dir}/sf0.001"
+    star = run_folder(spark, "cli_star")
+    assert main(["trip-star", "--input", f"{root}/trips.parquet", "--output", star]) == 0
+    assert spark.read.parquet(f"{star}/fact_table").count() > 0
+    wh = run_folder(spark, "cli_wh")
+    assert main(["case-warehouse", "--cases", f"{root}/cases.parquet", "--tests", f"{root}/tests.parquet",
+                 "--database", unique_name("cli"), "--location", wh]) == 0
+    assert spark.read.parquet(f"{wh}/state_summary").count() > 0
+    weather = run_folder(spark, "cli_weather")
+    assert main(["weather-etl", "--payloads", f"{root}/weather_payloads.parquet", "--output", weather,
+                 "--run-ts", "2024-06-01T06:00:00"]) == 0
+    assert spark.read.parquet(f"{weather}/observations").count() > 0
+    feed = run_folder(spark, "cli_feed")
+    assert main(["market-feed", "--output", feed, "--source-format", "parquet", "--source-path", root,
+                 "--option", "pathGlobFilter=quote_messages.parquet", "--table", unique_name("cli_landed")]) == 0
+    assert spark.read.parquet(f"{feed}/landed").count() > 0
