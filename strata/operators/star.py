@@ -3,9 +3,10 @@ fact table that swaps natural keys for those ids.
 
 Ids are dense ranks (from 0) of the natural key in ascending order, NULLs
 first. They are computed without a global sort in one task: rows are range
-partitioned on the key, numbered within each partition, and shifted by the
-sizes of the partitions before them (a table with one row per partition).
-The same input therefore always gets the same ids.
+partitioned on the key and sorted within each partition, numbered by their
+position, and shifted by the sizes of the partitions before them (a table
+with one row per partition). The same input therefore always gets the same
+ids.
 """
 
 from __future__ import annotations
@@ -32,24 +33,31 @@ def _asc(cols: Sequence[str]) -> list[Column]:
 def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Add ``name``: the rank (from 0) of each row in ``order_by`` order.
 
-    ``order_by`` must identify rows (distinct keys). The range-partitioned rows
-    are checkpointed to the shared folder, so partition sizes and in-partition
-    numbers come from the same materialised data even if a task is retried.
+    ``order_by`` must identify rows (distinct keys). Rows are range
+    partitioned and sorted within each partition, then checkpointed to the
+    shared folder: partition contents and row order are fixed from then on,
+    even if a task is retried. A row's position in its partition (from
+    ``monotonically_increasing_id``, which counts rows within a partition
+    above a per-partition base) plus the sizes of all earlier partitions is
+    its rank. Numbering needs no further shuffle; only one count per
+    partition is aggregated and broadcast.
     """
     spark = df.sparkSession
     shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *_asc(order_by)).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *_asc(order_by)).sortWithinPartitions(*_asc(order_by))
     ranged = ranged.checkpoint(eager=True)
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    part = F.spark_partition_id().cast("long")
+    numbered = ranged.withColumn("_part", part).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(part, 33)
+    )
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy(*_asc(order_by))
-    numbered = ranged.withColumn("_rn", F.row_number().over(within))
     return (
         numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("bigint"))
-        .drop("_part", "_rn", "_offset")
+        .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint"))
+        .drop("_part", "_pos", "_offset")
     )
 
 
