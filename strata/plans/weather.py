@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import schemas
@@ -140,3 +141,27 @@ SELECT city, request_day, fetch_id, description, temp_c, min_temp_c, max_temp_c,
 FROM (SELECT *, row_number() OVER (PARTITION BY city, request_day ORDER BY recorded_at DESC, fetch_id DESC) AS rn
       FROM o WHERE recorded_at IS NOT NULL) WHERE rn = 1
 """
+
+
+def fetch_weather(spark: SparkSession, cities: DataFrame, url_template: str, transport, requested_at: dt.datetime,
+                  max_attempts: int = 3) -> DataFrame:
+    """Call the weather API once per city query and return the raw responses
+    in the stored layout (``fetch_id, city_query, requested_at, status,
+    body``), ready to be written before any parsing.
+
+    ``url_template`` holds ``{city}`` where the URL-encoded city query goes;
+    the host and any key are the caller's. ``fetch_id`` combines the request
+    time with the city query's hash, so a repeated run of the same requests
+    gets the same ids.
+    """
+    from strata.sources.http import fetch_json, templated_urls
+
+    requests = cities.select("city_query").distinct().withColumn(
+        "url", templated_urls(cities, url_template, "{city}", "city_query")
+    )
+    fetched = fetch_json(requests, transport, max_attempts=max_attempts, keep=["city_query"])
+    stamp = F.lit(requested_at.isoformat(sep=" ")).cast("timestamp_ntz")
+    return fetched.select(
+        F.xxhash64("city_query", stamp).alias("fetch_id"), "city_query", stamp.alias("requested_at"),
+        F.coalesce("status", F.lit(0)).alias("status"), "body",
+    )

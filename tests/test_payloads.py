@@ -113,3 +113,41 @@ def test_fetch_json_retries_with_fake_transport(spark):
     assert got["http://x/ok"].status == 200 and got["http://x/ok"].attempts == 1
     assert got["http://x/flaky"].status == 200 and got["http://x/flaky"].attempts == 2
     assert got["http://x/boom"].status is None and "ConnectionError" in got["http://x/boom"].error
+
+
+def test_fetch_weather_returns_stored_layout(spark):
+    from strata.operators import weather as W
+
+    def transport(url):
+        # Made-up weather service: answers known cities, 404 otherwise.
+        city = url.split("q=")[1]
+        if city == "Nowhere%2CZZ":
+            return 404, '{"cod": "404"}'
+        return 200, json.dumps({"name": city.split("%2C")[0], "dt": 1700000000, "timezone": 0,
+                                "weather": [{"description": "clear"}], "main": {"temp": 280.0}})
+
+    cities = spark.createDataFrame([("Town,ZZ",), ("Nowhere,ZZ",), ("Town,ZZ",)], "city_query string")
+    raw = weather_jobs.fetch_weather(spark, cities, "http://weather.test/w?q={city}", transport,
+                                     dt.datetime(2024, 6, 1))
+    assert raw.columns == schemas.WEATHER_PAYLOADS.fieldNames()
+    rows = {r.city_query: r for r in raw.collect()}
+    assert rows["Town,ZZ"].status == 200 and rows["Nowhere,ZZ"].status == 404
+    obs = W.observations(raw).collect()
+    assert [(o.city, o.temp_c) for o in obs] == [("Town", 6.85)]
+
+
+def test_fetch_timelines_explodes_posts(spark):
+    def transport(url):
+        # Made-up posts service: two posts for "ann", a failure for anyone else.
+        if url.endswith("ann"):
+            posts = [{"id": i, "user": {"screen_name": "ann"}, "full_text": f"post {i}", "favorite_count": i,
+                      "retweet_count": 0, "created_at": "2023-01-0%dT00:00:00" % i, "is_repost": False}
+                     for i in (1, 2)]
+            return 200, json.dumps(posts)
+        return 500, "oops"
+
+    authors = spark.createDataFrame([("ann",), ("bob",)], "screen_name string")
+    rows = post_jobs.fetch_timelines(spark, authors, "http://posts.test/timeline?user={user}", transport,
+                                     dt.datetime(2024, 1, 1)).collect()
+    assert sorted(r.id for r in rows) == [1, 2]
+    assert all(r.fetched_at == dt.datetime(2024, 1, 1) and r.user.screen_name == "ann" for r in rows)
