@@ -131,3 +131,15 @@ def test_command_line_runs_every_pipeline(spark, data_dir):
     assert main(["market-feed", "--output", feed, "--source-format", "parquet", "--source-path", root,
                  "--option", "pathGlobFilter=quote_messages.parquet", "--table", unique_name("cli_landed")]) == 0
     assert spark.read.parquet(f"{feed}/landed").count() > 0
+
+
+def test_local_times_with_negative_offsets_and_iso_reformat(spark):
+    from strata.functions.dates import reformat_dates
+    from strata.functions.numbers import epoch_to_local, kelvin_to_celsius
+
+    df = spark.createDataFrame([(1700000000, -10800, 273.15, "5/4/2020"), (0, 0, 300.0, "31/2/2020")],
+                               "dt long, tz long, k double, s string")
+    got = df.select(epoch_to_local("dt", "tz").alias("t"), kelvin_to_celsius("k").alias("c"),
+                    reformat_dates("s", pattern="yyyy-MM-dd").alias("d")).collect()
+    assert got[0].t == dt.datetime(2023, 11, 14, 19, 13, 20) and got[0].c == 0.0 and got[0].d == "2020-04-05"
+    assert got[1].t == dt.datetime(1970, 1, 1) and got[1].c == 26.85 and got[1].d is None
