@@ -143,3 +143,18 @@ def test_local_times_with_negative_offsets_and_iso_reformat(spark):
                     reformat_dates("s", pattern="yyyy-MM-dd").alias("d")).collect()
     assert got[0].t == dt.datetime(2023, 11, 14, 19, 13, 20) and got[0].c == 0.0 and got[0].d == "2020-04-05"
     assert got[1].t == dt.datetime(1970, 1, 1) and got[1].c == 26.85 and got[1].d is None
+
+
+def test_merge_into_refuses_a_table_without_dynamic_overwrite(spark):
+    import pytest
+
+    from strata.session import unique_name
+
+    db = unique_name("t")
+    C.create_database(spark, db, run_folder(spark, "db"))
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.LongType()),
+                           T.StructField("p", T.StringType())])
+    C.create_table(spark, f"{db}.static_table", schema, location=run_folder(spark, "st"), partition_by=["p"])
+    rows = spark.createDataFrame([(1, 1, "a")], schema)
+    with pytest.raises(ValueError):
+        C.merge_into(spark, f"{db}.static_table", rows, ["k"], "v", "p")
