@@ -9,6 +9,7 @@ Subpackages:
   catalog tables and partition maintenance).
 - ``streaming``: the quote feed as Structured Streaming queries.
 - ``plans``: end-to-end jobs that read tables from a folder and return results.
+- ``cli``: one sub-command per pipeline (``python -m strata --help``).
 """
 
 __version__ = "0.1.0"
