@@ -17,6 +17,8 @@ Every link is confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +34,20 @@ COORDINATES, MATCHES = 64, 38
 #: Turns in which entries are compared with the leading entry of their lists.
 LEADER_TURNS = 2
 
-_SEEDS = np.random.default_rng(20240501).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
+#: Pairs left after that are first compared by single bits of this many coordinates. Of
+#: two sets with a similarity of 0.8, nine bits in ten agree.
+FINE_BITS, FINE_MATCHES = 2048, 1786
 
+_SEEDS, _FINE_SEEDS = (np.random.default_rng(seed).integers(1, 2**63, n, dtype=np.uint64) | np.uint64(1)
+                       for seed, n in ((20240501, COORDINATES), (20240502, FINE_BITS)))
 
-def _signature(found: np.ndarray) -> np.ndarray:
+
+def _signature(found: np.ndarray, seeds: np.ndarray = _SEEDS) -> np.ndarray:
     """The smallest hash of a non-empty set under each hash function, as 32-bit values."""
-    least = np.full(COORDINATES, 2**32 - 1, np.uint64)
-    for start in range(0, len(found), 4096):
-        hashes = (found[start:start + 4096] * _SEEDS[:, None]) >> np.uint64(32)
+    least = np.full(len(seeds), 2**32 - 1, np.uint64)
+    part = (1 << 18) // len(seeds)
+    for start in range(0, len(found), part):
+        hashes = (found[start:start + part] * seeds[:, None]) >> np.uint64(32)
         np.minimum(least, hashes.min(axis=1), out=least)
     return least.astype(np.uint32).view(np.int32)
 
@@ -68,18 +76,19 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``set_id, shingles`` (sorted 64-bit hashes as binary) of the wanted sets."""
+    """``set_id, shingles`` (sorted 64-bit hashes) of the wanted sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, hashes, places in text_words(batch):
                 sets = [shingles(hashes[a:b], words) for a, b in zip(places[:-1], places[1:])]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
+                    pa.array([_set_id(s) for s in sets], pa.int64()),
+                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ], names=["set_id", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.select("doc_id"), "doc_id", "left_semi")
-    sets = texts.select("text").mapInArrow(run, "set_id long, shingles binary")
+    sets = texts.select("text").mapInArrow(run, "set_id long, shingles array<long>")
     return sets.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
@@ -90,12 +99,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = (v.values.to_numpy() for v in (x, y))
                 both = len(x) + len(y) - len(np.union1d(x, y))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    size = F.length("x") / F.length("y")
+    size = F.size("x") / F.size("y")
     x = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
     near = pairs.join(x, "a").join(y, "b").filter(size.between(percent / 100, 100 / percent))
@@ -103,14 +112,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _post(entries: DataFrame) -> DataFrame:
-    """``key, set_id``: each entry under those of its rarest keys that others share."""
+    """``key, set_id, met``: each entry under those of its rarest keys that others share.
+
+    ``met`` is how often its keys occur in all: the most for the text that a large group
+    of variants comes from.
+    """
     keys = entries.select("set_id", F.posexplode("signature").alias("coordinate", "value")).select(
         "set_id", F.xxhash64("coordinate", "value").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     mine = keys.join(shared, "key").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("k"))
     # Keys that no other entry has come first among the rarest.
     first = F.greatest(F.lit(0), F.lit(COORDINATES - MATCHES + 1) - (F.lit(COORDINATES) - F.size("k")))
-    return mine.select("set_id", F.explode(F.slice("k", F.lit(1), first)).alias("k")).select("k.key", "set_id")
+    met = F.aggregate("k", F.lit(0).cast("long"), lambda total, k: total + k["n"]).alias("met")
+    return mine.select("set_id", met, F.explode(F.slice("k", F.lit(1), first)).alias("k")).select("k.key", "set_id", "met")
 
 
 def _groups(posts: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -118,33 +132,58 @@ def _groups(posts: DataFrame, links: DataFrame | None) -> DataFrame:
     if links is None:
         return posts.withColumn("group", F.col("set_id"))
     found = connected(links).select(F.col("node").alias("set_id"), "component")
-    return posts.join(found, "set_id", "left").select("key", "set_id", F.coalesce("component", "set_id").alias("group"))
+    return posts.join(found, "set_id", "left").select("key", "set_id", "met", F.coalesce("component", "set_id").alias("group"))
 
 
 def _leader_pairs(posts: DataFrame, turn: int) -> DataFrame:
     """Each entry with the leading entry, of another group, that it shares most lists with."""
-    rank = F.xxhash64("set_id", F.lit(turn))
-    leaders = posts.groupBy("key").agg(F.min(F.struct(rank.alias("rank"), "set_id", "group")).alias("top"))
+    rank = F.xxhash64("set_id", F.lit(turn)) if turn else F.col("met")
+    leaders = posts.groupBy("key").agg(F.max(F.struct(rank.alias("rank"), "set_id", "group")).alias("top"))
     met = posts.join(leaders, "key").filter("group <> top.group")
     shared = met.groupBy("set_id", F.col("top.set_id").alias("leader")).agg(F.count("*").alias("n"))
     best = shared.groupBy("set_id").agg(F.max(F.struct("n", "leader")).alias("best"))
     return best.select(F.col("set_id").alias("a"), F.col("best.leader").alias("b"))
 
 
-def _open_pairs(posts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Pairs of entries that share a list, but no group, and agree in enough coordinates."""
+def _fine_bits(sets: DataFrame) -> DataFrame:
+    """``set_id, bits``: one bit of each of many more signature coordinates."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_signature(s.values.to_numpy().view(np.uint64), _FINE_SEEDS) & 1 for s in batch.column("shingles")]
+            packed = [np.packbits(bits.astype(bool)).view(np.int64) for bits in found]
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(packed, pa.list_(pa.int64()))],
+                                             names=["set_id", "bits"])
+
+    return sets.select("set_id", "shingles").mapInArrow(run, "set_id long, bits array<long>")
+
+
+def _open_pairs(posts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of entries that share a list, but no group, and could be similar enough.
+
+    Shingles that only one of these entries has are in no intersection. That bounds the
+    similarity of a pair, and leaves out the heavily changed members of a large group.
+    """
     mixed = posts.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
     left = posts.join(mixed.select("key"), "key", "left_semi")
     lists = left.groupBy("set_id", "group").agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    sides = lists.join(entries.select("set_id", "signature"), "set_id")
-    one, two = (sides.select(F.explode("keys").alias("key"), F.struct("set_id", "group", "keys", "signature").alias(n))
-                for n in ("x", "y"))
-    agree = F.aggregate(F.arrays_zip(F.col("x.signature").alias("p"), F.col("y.signature").alias("q")), F.lit(0),
-                        lambda n, v: n + (v["p"] == v["q"]).cast("int"))
+    own = sets.join(lists.select("set_id"), "set_id", "left_semi")
+    common = (own.select("set_id", F.explode("shingles").alias("s")).groupBy("s")
+              .agg(F.min("set_id").alias("set_id"), F.count("*").alias("n")).filter("n = 1")
+              .groupBy("set_id").agg(F.count("*").alias("alone")))
+    sizes = own.select("set_id", F.size("shingles").alias("size")).join(common, "set_id", "left").select(
+        "set_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+    able = F.col("common") * 100 >= F.col("size") * percent
+    sides = saved(lists.join(sizes.filter(able), "set_id").join(_fine_bits(own), "set_id"), "open")
+    one, two = (sides.select(F.explode("keys").alias("key"), F.struct(*sides.columns).alias(n)) for n in ("x", "y"))
+    differ = reduce(add, [F.bit_count(F.get("x.bits", F.lit(i)).bitwiseXOR(F.get("y.bits", F.lit(i))))
+                          for i in range(FINE_BITS // 64)])
+    both = F.least("x.common", "y.common")
+    possible = both * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
     # A pair with several lists in common is compared in the first of them.
     here = F.element_at(F.array_intersect("x.keys", "y.keys"), 1) == F.col("key")
-    return one.join(two, "key").filter("x.group < y.group").filter(here).filter(agree >= MATCHES).select(
-        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+    return one.join(two, "key").filter("x.group < y.group").filter(possible).filter(
+        differ <= FINE_BITS - FINE_MATCHES).filter(here).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -168,7 +207,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     for turn in range(LEADER_TURNS):
         found = _confirmed(_leader_pairs(_groups(posts, links), turn), sets, percent)
         links = saved(found if links is None else links.union(found), "near-links")
-    rest = _confirmed(_open_pairs(saved(_groups(posts, links), "groups"), entries), sets, percent)
+    rest = _confirmed(saved(_open_pairs(saved(_groups(posts, links), "groups"), sets, percent), "open-pairs"), sets, percent)
     groups = connected(links.union(rest)).select(F.col("node").alias("set_id"), "component")
     first = entries.select("set_id", "doc_id").join(groups, "set_id").groupBy("component").agg(
         F.min("doc_id").alias("first"))
