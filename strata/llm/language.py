@@ -130,7 +130,7 @@ class LanguageModel:
             own = pa.array([t for t, label in zip(texts, labels) if label == language], pa.string())
             words, number, _ = _distinct_words(*text_bytes(own))
             examples.append(list(self._lattices(words, np.bincount(number, minlength=len(words)))))
-        for _ in range(turns):
+        for _ in range(turns if examples else 0):
             self.probability = np.stack([self._expected(e, i) for i, e in enumerate(examples)], axis=1)
 
     def _lattices(self, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
