@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numbers import format_measures
@@ -27,9 +27,8 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     NULL (never an error) with fewer than two such rows or zero variance in
     either column.
     """
-    return F.try_divide(
-        F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-    )
+    flat = (F.regr_sxx(y, x) == 0) | (F.regr_syy(y, x) == 0)
+    return F.when(~flat, F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
 
 
 def price_summary(df: DataFrame, by: Sequence[str] = BY, close: str = "close", volume: str = "volume") -> DataFrame:
@@ -241,3 +240,22 @@ def business_day_gaps(df: DataFrame, by: Sequence[str] = BY, date: str = "date")
                 "quoted_days",
                 F.coalesce("missing_days", F.lit(0)).cast("bigint").alias("missing_days"))
     )
+
+
+def moving_averages(df: DataFrame, days: Sequence[int] = (50, 200)) -> DataFrame:
+    """Per symbol and date: close, daily return in percent, and moving averages.
+
+    Rows without a date or a finite close are left out. Of several rows of a day the one
+    with the largest volume counts, then the one with the largest close. An average is
+    NULL while there are fewer days than it covers. One row per trading day is left per
+    symbol, which bounds its window.
+    """
+    finite = F.col("close").isNotNull() & ~F.isnan("close") & (F.abs("close") < float("inf"))
+    daily = df.where(_dated("date") & finite).groupBy("symbol", "date").agg(
+        F.max(F.struct("volume", "close")).getField("close").alias("close"))
+    order = Window.partitionBy("symbol").orderBy("date")
+    latest = lambda n: order.rowsBetween(1 - n, Window.currentRow)
+    before = F.lag("close").over(order)
+    means = [F.when(F.count("close").over(latest(n)) == n, F.avg("close").over(latest(n))).alias(f"ma_{n}") for n in days]
+    return daily.select("symbol", "date", "close", (F.try_divide(F.col("close"), before) * 100 - 100).alias("return_pct"),
+                        *means)

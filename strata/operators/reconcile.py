@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.skew import salted_pairs
+from strata.operators.skew import gridded_pairs
+from strata.sources.catalog import update_where
 
 
 def _case_days(cases: DataFrame) -> DataFrame:
@@ -43,14 +44,14 @@ def align_daily(cases: DataFrame, tests: DataFrame) -> DataFrame:
 def pair_by_state(cases: DataFrame, tests: DataFrame, pairs_per_task: int = 1_000_000) -> DataFrame:
     """Every case row paired with every test row of the same state.
 
-    The output is quadratic per state by definition. The join is salted by
-    each state's pair count, so a state holding a large share of the rows is
-    spread over many tasks of about ``pairs_per_task`` pairs each (see
-    :func:`strata.operators.skew.salted_pairs`).
+    The output is quadratic per state by definition. Both sides of a state are
+    dealt into blocks, so a state holding a large share of the rows is spread over
+    many tasks of about ``pairs_per_task`` pairs each (see
+    :func:`strata.operators.skew.gridded_pairs`).
     """
     c = cases.select("state", "confirmed", "case_date", F.col("sno").alias("_row"))
-    t = tests.select("state", "positive", "test_date")
-    return salted_pairs(c, t, "state", "_row", pairs_per_task).select(
+    t = tests.select("state", "positive", "test_date", F.col("seq").alias("_test"))
+    return gridded_pairs(c, t, "state", "_row", "_test", pairs_per_task).select(
         "confirmed", "positive", "state", "case_date", "test_date"
     )
 
@@ -190,17 +191,16 @@ def load_audit(df: DataFrame, key: str, date_col: str, parsed: str, table_name:
 def latest_per_key(target: DataFrame, updates: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Merge ``updates`` into ``target`` keyed by ``keys``.
 
-    Within the updates, the row with the largest ``order`` wins per key
-    (a partial aggregate, so a hot key is reduced before the shuffle); a key
-    present in the updates replaces the target's row, other target rows stay.
-    Merging the same updates again leaves the result unchanged.
+    Of all rows of a key, in the target and in the updates, the one with the
+    largest ``order`` wins, an update before an equal target row. So an older
+    update never replaces a newer row, and merging the same updates again leaves
+    the result unchanged. A partial aggregate reduces a hot key before the shuffle.
     """
     cols = target.columns
     rest = [c for c in cols if c not in keys and c != order]
-    best = updates.groupBy(*keys).agg(F.max(F.struct(order, *rest)).alias("_best"))
-    winners = best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [order, *rest]]).select(*cols)
-    kept = target.join(best.select(*keys), keys, "left_anti")
-    return kept.unionByName(winners)
+    both = target.withColumn("_new", F.lit(False)).unionByName(updates.select(*cols).withColumn("_new", F.lit(True)))
+    best = both.groupBy(*keys).agg(F.max(F.struct(order, "_new", *rest)).alias("_best"))
+    return best.select(*[F.col(c if c in keys else f"_best.{c}").alias(c) for c in cols])
 
 
 def daily_increase(days: DataFrame, key: str = "state", date: str = "case_date", value: str = "confirmed",
@@ -231,3 +231,22 @@ def state_name_variants(cases: DataFrame, tests: DataFrame) -> DataFrame:
     return spelled.join(multi, "folded").select(
         "folded", "state", F.col("_spellings").alias("spellings"), "case_rows", "test_rows"
     )
+
+
+def repair_states(tests: DataFrame, cases: DataFrame) -> DataFrame:
+    """``tests`` with states spelled as in ``cases``.
+
+    Names match if they are equal in lower case and without surrounding spaces. A
+    name that ``cases`` has stays, as does one without a match. Of several matching
+    spellings the one with the most case rows is taken, then the first in code-point
+    order.
+    """
+    spelled = cases.groupBy(F.col("state").alias("_known")).agg(F.count(F.lit(1)).alias("_n"))
+    fold = lambda c: F.lower(F.trim(c))
+    best = spelled.groupBy(fold("_known").alias("_fold")).agg(
+        F.min(F.struct((-F.col("_n")).alias("n"), "_known")).alias("_best"))
+    known = spelled.select("_known")
+    matched = (tests.join(known, tests["state"] == known["_known"], "left")
+               .join(best, fold(tests["state"]) == best["_fold"], "left"))
+    return update_where(matched, F.col("_known").isNull() & F.col("_best").isNotNull(),
+                        {"state": F.col("_best._known")}).select(*tests.columns)

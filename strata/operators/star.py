@@ -82,15 +82,6 @@ def build_datetime_dimension(df: DataFrame, pickup: str = "tpep_pickup_datetime"
     return dim.select(pickup, dropoff, *parts, id_name)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows; beyond the bound the join is
-    left to the planner (sort-merge, or adaptive broadcast by measured size).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def build_fact(trips: DataFrame, dims: Mapping[str, tuple[DataFrame, Sequence[str], str]],
                keep: Sequence[str], null_safe: bool = True) -> DataFrame:
     """Swap each dimension's natural key in ``trips`` for its id.
@@ -100,8 +91,8 @@ def build_fact(trips: DataFrame, dims: Mapping[str, tuple[DataFrame, Sequence[st
     otherwise the joins are plain inner joins and a trip with a NULL key drops
     out. Output columns: ``keep`` followed by the ids in ``dims`` order.
 
-    Each join is many-to-one. Small dimensions should arrive broadcast (see
-    :func:`broadcast_if_small`); large ones join by sort-merge, where a key
+    Each join is many-to-one. Adaptive execution broadcasts dimensions by their
+    measured size; large ones join by sort-merge, where a key
     holding a large share of the trips (a busy pickup stand) is split across
     tasks by adaptive execution's skew-join handling, with the one matching
     dimension row copied to each split.

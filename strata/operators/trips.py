@@ -200,16 +200,15 @@ def rebuild_trips(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 def round_trip_counts(distinct_trips: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Distinct trips, rebuilt rows, rows in both, and rows found on one side
     only (compared as multisets, NULL equal to NULL, NaN equal to NaN)."""
-    only_rebuilt = rebuilt.exceptAll(distinct_trips).agg(F.count(F.lit(1)).alias("only_in_fact"))
-    only_trips = distinct_trips.exceptAll(rebuilt).agg(F.count(F.lit(1)).alias("only_in_trips"))
-    n_trips = distinct_trips.agg(F.count(F.lit(1)).alias("distinct_trips"))
-    n_fact = rebuilt.agg(F.count(F.lit(1)).alias("fact_rows"))
-    parts = [n_trips, n_fact, only_rebuilt, only_trips]
-    both = parts[0]
-    for p in parts[1:]:
-        both = both.unionByName(p, allowMissingColumns=True)
-    cols = ["distinct_trips", "fact_rows", "only_in_fact", "only_in_trips"]
-    merged = both.agg(*[F.max(c).alias(c) for c in cols])
+    sides = distinct_trips.select("*", F.lit(1).alias("_trip"), F.lit(0).alias("_fact")).unionByName(
+        rebuilt.select("*", F.lit(0).alias("_trip"), F.lit(1).alias("_fact")))
+    rows = sides.groupBy(*distinct_trips.columns).agg(F.sum("_trip").alias("t"), F.sum("_fact").alias("f"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    merged = rows.agg(
+        total(F.col("t")).alias("distinct_trips"), total(F.col("f")).alias("fact_rows"),
+        total(F.greatest(F.col("f") - F.col("t"), F.lit(0))).alias("only_in_fact"),
+        total(F.greatest(F.col("t") - F.col("f"), F.lit(0))).alias("only_in_trips"),
+    )
     return merged.select(
         "distinct_trips", "fact_rows", (F.col("fact_rows") - F.col("only_in_fact")).alias("matched"),
         "only_in_fact", "only_in_trips",

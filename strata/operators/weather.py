@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata import schemas
+from strata.functions.json import parse_object
 from strata.functions.numbers import epoch_to_local, kelvin_to_celsius
 
 OBSERVATION_COLUMNS = [
@@ -24,18 +25,17 @@ OBSERVATION_COLUMNS = [
 def rejection_reason(status: Column, body: Column, parsed: Column) -> Column:
     """Why a response cannot become an observation (NULL when it can):
     'status', 'no_body', 'unparseable' or 'no_name', the first that applies."""
-    is_object = F.json_object_keys(body).isNotNull()
     return (
         F.when(status != 200, F.lit("status"))
         .when(body.isNull() | (body == ""), F.lit("no_body"))
-        .when(~is_object, F.lit("unparseable"))
+        .when(parsed.isNull(), F.lit("unparseable"))
         .when(parsed["name"].isNull(), F.lit("no_name"))
     )
 
 
 def parse_responses(payloads: DataFrame) -> DataFrame:
     """Payload rows with the parsed body (``_w``) and the rejection reason."""
-    parsed = F.from_json("body", schemas.WEATHER_BODY)
+    parsed = parse_object(F.col("body"), schemas.WEATHER_BODY)
     return payloads.withColumn("_w", parsed).withColumn(
         "reason", rejection_reason(F.col("status"), F.col("body"), F.col("_w"))
     )
@@ -54,8 +54,8 @@ def flatten_weather(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         kelvin_to_celsius(w["main"]["temp"]).alias("temp_c"),
         kelvin_to_celsius(w["main"]["temp_min"]).alias("min_temp_c"),
         kelvin_to_celsius(w["main"]["temp_max"]).alias("max_temp_c"),
-        w["main"]["pressure"].alias("pressure"),
-        w["main"]["humidity"].alias("humidity"),
+        w["main"]["pressure"].cast("int").alias("pressure"),
+        w["main"]["humidity"].cast("int").alias("humidity"),
         w["wind"]["speed"].alias("wind_speed"),
         epoch_to_local(w["dt"], tz).alias("recorded_at"),
         epoch_to_local(w["sys"]["sunrise"], tz).alias("sunrise_at"),
@@ -133,3 +133,13 @@ def latest_per_city_and_day(parsed: DataFrame) -> DataFrame:
         "city", "request_day",
         *[F.col(f"_b.{c}").alias(c) for c in OBSERVATION_COLUMNS if c != "city"],
     )
+
+
+def snapshot_history(snapshots: DataFrame) -> DataFrame:
+    """Per city and ``run_ts``: the snapshot's rows for the city (``observations``) and
+    the one recorded last (NULL counts as earliest; ties: larger fetch id)."""
+    rest = [c for c in OBSERVATION_COLUMNS if c not in ("city", "recorded_at", "fetch_id")]
+    found = snapshots.groupBy("city", "run_ts").agg(
+        F.count(F.lit(1)).alias("observations"), F.max(F.struct("recorded_at", "fetch_id", *rest)).alias("_b"))
+    return found.select("city", "run_ts", "observations",
+                        *[F.col(f"_b.{c}").alias(c) for c in OBSERVATION_COLUMNS if c != "city"])

@@ -322,10 +322,16 @@ def warehouse_tables(
 
 def _load_partitioned(spark: SparkSession, df: DataFrame, table: str, layout: T.StructType, path: str) -> None:
     """Create an external table partitioned by state with buckets on the date,
-    and insert ``df`` into it by column name."""
+    and replace its rows with ``df``, so a repeated load doubles nothing."""
     C.create_table(spark, table, layout, location=path, partition_by=["state"], bucket_by=["dates"],
                    num_buckets=NUM_BUCKETS)
-    C.insert_partitions(df, table)
+    C.overwrite_rows(df, table)
+
+
+def read_warehouse(spark: SparkSession, table: str) -> DataFrame:
+    """A loaded table with its states as stored: no state is NULL, but an empty
+    one comes back from its partition as NULL."""
+    return spark.table(table).withColumn("state", F.coalesce("state", F.lit("")))
 
 
 def _fresh_warehouse(spark: SparkSession, root: str, name: str) -> tuple[str, str, str]:
@@ -339,7 +345,7 @@ def partitioned_case_tables(spark: SparkSession, root: str) -> DataFrame:
     """Repaired cases and tests loaded into partitioned, bucketed external
     tables; returns the case table read back."""
     _, cases_t, _ = _fresh_warehouse(spark, root, "partitioned_case_tables")
-    return spark.table(cases_t).select("sno", "dates", "cured", "deaths", "confirmed", "state")
+    return read_warehouse(spark, cases_t).select("sno", "dates", "cured", "deaths", "confirmed", "state")
 
 
 PARTITIONED_CASE_TABLES_SQL = _DUCK_WAREHOUSE + """
@@ -363,7 +369,7 @@ def replace_state_partition(spark: SparkSession, root: str, state: str | None =
         "sno", parse_day_first("dates").alias("dates"), "cured", "deaths", "confirmed"
     ).where(F.col("dates").isNotNull())
     C.load_partition(fresh, cases_t, {"state": state})
-    return spark.table(cases_t).select("sno", "dates", "cured", "deaths", "confirmed", "state")
+    return read_warehouse(spark, cases_t).select("sno", "dates", "cured", "deaths", "confirmed", "state")
 
 
 REPLACE_STATE_PARTITION_SQL = _DUCK_WAREHOUSE + """,
@@ -498,7 +504,10 @@ def run_case_warehouse(spark: SparkSession, cases: DataFrame, tests: DataFrame,
                        location: str) -> DataFrame:
     """Stage raw rows, repair dates with the session SQL functions, load the
     partitioned external tables, store the seven reconciliation results as
-    tables, drop the staging tables, and return a per-state summary."""
+    tables, drop the staging tables, and return a per-state summary. A repeated
+    run replaces all of these tables."""
+    C.create_database(spark, database, f"{location}/db")
+    C.drop_tables(spark, database, ["cases_raw", "tests_raw"])  # left by a run that failed
     cases_raw, tests_raw = stage_raw(spark, cases, tests, database, location)
     day_first, month_first = register_sql_functions(spark)
     staged_cases = spark.sql(f"SELECT sno, {day_first}(dates) AS case_date, state, cured, deaths, confirmed "
@@ -514,8 +523,8 @@ def run_case_warehouse(spark: SparkSession, cases: DataFrame, tests: DataFrame,
                                                              f"{location}/{n}"))
         for n, df, layout in loads
     )
-    wc = spark.table(f"{database}.cases").withColumnRenamed("dates", "case_date")
-    wt = spark.table(f"{database}.tests").withColumnRenamed("dates", "test_date")
+    wc = read_warehouse(spark, f"{database}.cases").withColumnRenamed("dates", "case_date")
+    wt = read_warehouse(spark, f"{database}.tests").withColumnRenamed("dates", "test_date")
     results = {
         "daily_alignment": R.align_daily(wc, wt),
         "state_pairs": R.pair_by_state(wc, wt),
@@ -564,3 +573,39 @@ WITH s AS (SELECT state, sum(c)::BIGINT AS case_rows, sum(t)::BIGINT AS test_row
 m AS (SELECT folded, count(*) AS spellings FROM s GROUP BY folded HAVING count(*) > 1)
 SELECT s.folded, s.state, m.spellings, s.case_rows, s.test_rows FROM s JOIN m ON s.folded = m.folded
 """
+
+
+def repair_test_states(spark: SparkSession, root: str) -> DataFrame:
+    """The test table with state names spelled as in the case table, as a new table."""
+    database = C.create_database(spark, unique_name("repaired"), run_folder(spark, "repair_test_states"))
+    repaired = R.repair_states(_tests(spark, root), _cases(spark, root))
+    return spark.table(C.create_table_as(repaired, f"{database}.tests"))
+
+
+REPAIR_TEST_STATES_SQL = """
+WITH k AS (SELECT state, count(*) AS n FROM cases GROUP BY state),
+b AS (SELECT lower(trim(state, ' ')) AS f, first(state ORDER BY n DESC, state) AS best FROM k GROUP BY 1)
+SELECT seq, dates, CASE WHEN k.state IS NULL AND best IS NOT NULL THEN best ELSE t.state END AS state,
+       total_samples, negative, positive
+FROM tests t LEFT JOIN k ON k.state = t.state LEFT JOIN b ON b.f = lower(trim(t.state, ' '))
+"""
+
+#: The latest case and test figures of each state and month; NULL where a table has none.
+MONTHLY_REPORT = """
+WITH c AS (SELECT state, trunc(case_date, 'MM') AS month, max_by(struct(confirmed, deaths), struct(case_date, sno)) AS v
+           FROM {cases} WHERE case_date IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT state, trunc(test_date, 'MM') AS month,
+             max_by(struct(total_samples, positive), struct(test_date, seq)) AS v
+      FROM {tests} WHERE test_date IS NOT NULL GROUP BY 1, 2)
+SELECT state, month, c.v.confirmed, c.v.deaths, t.v.total_samples, t.v.positive,
+       try_divide(100.0D * c.v.deaths, c.v.confirmed) AS death_pct,
+       try_divide(100.0D * t.v.positive, t.v.total_samples) AS positive_pct
+FROM c FULL JOIN t USING (state, month)
+"""
+
+
+def monthly_state_report(spark: SparkSession, root: str, sql: str = MONTHLY_REPORT) -> DataFrame:
+    """Month-end figures per state, run as SQL over the two tables and stored as a CSV report."""
+    cases, tests = _warehouse_rows(spark, root)
+    return C.query_to_path(spark, sql, f"{run_folder(spark, 'monthly_state_report')}/report",
+                           cases=cases, tests=R.repair_states(tests, cases))

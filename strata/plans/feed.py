@@ -8,6 +8,7 @@ consumes a Kafka topic in production.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators import feed as FD
@@ -58,7 +59,7 @@ def feed_minute_throughput(spark: SparkSession, root: str) -> DataFrame:
     return SF.run_minute_throughput(spark, message_folder(root), run_folder(spark, "feed_minute_throughput"))
 
 
-def publish_quote_messages(spark: SparkSession, root: str, messages_per_file: int = 1000) -> DataFrame:
+def publish_quote_messages(spark: SparkSession, root: str, messages_per_file: int = 1_000_000) -> DataFrame:
     """Every quote row published as a keyed JSON message to a file topic;
     returns the published messages read back."""
     path = run_folder(spark, "publish_quote_messages")
@@ -67,6 +68,22 @@ def publish_quote_messages(spark: SparkSession, root: str, messages_per_file: in
     return spark.read.parquet(path)
 
 
+def replay_quote_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every quote row as a feed message, consume the messages and
+    return the landed table's quotes, one for each row published."""
+    out = run_folder(spark, "replay_quote_feed")
+    quotes = read_table(spark, root, "quotes", schemas.QUOTES)
+    SF.publish_rows(FD.to_messages(quotes, raw_names=True), "parquet", f"{out}/published")
+    published = spark.read.schema("key string, value string").parquet(f"{out}/published")
+    published.select(
+        F.monotonically_increasing_id().alias("msg_offset"), F.col("key").alias("msg_key"),
+        F.col("value").alias("payload"), F.current_timestamp().cast("timestamp_ntz").alias("published_at"),
+    ).write.parquet(f"{out}/topic")
+    landed = SF.run_market_feed(spark, SF.FeedSource(fmt="parquet", path=f"{out}/topic"), f"{out}/feed",
+                                table=unique_name("quotes_replayed"))
+    return landed.select(*FD.QUOTE_COLUMNS)
+
+
 def feed_quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Messages refused by the feed, with the reason each was refused."""
     return FD.quarantine_reasons(_messages(spark, root))

@@ -280,3 +280,19 @@ SELECT s.symbol, s.first_date, s.last_date,
           AND (c.symbol, c.day) NOT IN (SELECT (symbol, date) FROM q)) AS missing_days
 FROM s
 """
+
+
+def price_moving_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Daily return and the 50-day and 200-day moving averages of the close per symbol."""
+    return P.moving_averages(read_table(spark, root, "quotes", schemas.QUOTES))
+
+
+PRICE_MOVING_AVERAGES_SQL = """
+WITH d AS (SELECT symbol, date, first(close ORDER BY volume DESC, close DESC) AS close FROM quotes
+           WHERE date IS NOT NULL AND isfinite(close) GROUP BY symbol, date)
+SELECT symbol, date, close,
+       CASE WHEN lag(close) OVER w <> 0 THEN 100 * (close / lag(close) OVER w - 1) END AS return_pct,
+       CASE WHEN row_number() OVER w >= 50 THEN avg(close) OVER (w ROWS 49 PRECEDING) END AS ma_50,
+       CASE WHEN row_number() OVER w >= 200 THEN avg(close) OVER (w ROWS 199 PRECEDING) END AS ma_200
+FROM d WINDOW w AS (PARTITION BY symbol ORDER BY date)
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,30 +70,28 @@ def build_dimensions(trips: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(names, built))
 
 
-def _fact(distinct_trips: DataFrame, dims: dict[str, DataFrame], null_safe: bool, max_broadcast_rows: int,
+def _fact(distinct_trips: DataFrame, dims: dict[str, DataFrame], null_safe: bool,
           with_trip_id: bool) -> DataFrame:
     spec = {}
-    for name, (keys, id_name) in DIMENSIONS.items():
-        dim = dims[name]
-        if name in CODE_DIMENSIONS:
-            dim = S.broadcast_if_small(dim, max_broadcast_rows)
-        spec[name] = (dim, keys, id_name)
-    keep = (["trip_id"] if with_trip_id else []) + FACT_KEEP
-    fact = S.build_fact(distinct_trips, spec, keep, null_safe=null_safe)
+    for name, (keys, id_name) in ((n, DIMENSIONS[n]) for n in dims):
+        spec[name] = (dims[name], keys, id_name)
+    fact = S.build_fact(distinct_trips, spec, FACT_KEEP, null_safe=null_safe)
+    if with_trip_id:
+        fact = fact.withColumn("trip_id", F.monotonically_increasing_id())
     order = (["trip_id"] if with_trip_id else []) + FACT_ORDER
-    return fact.select(*order)
+    return fact.select(*[c for c in order if c in fact.columns])
 
 
 def run_trip_star(spark: SparkSession, source: str, out: str, fmt: str = "parquet",
-                  max_broadcast_rows: int = 100_000) -> dict[str, DataFrame]:
+                  names: Sequence[str] = tuple(DIMENSIONS)) -> dict[str, DataFrame]:
     """Flat trips to seven dimension tables and a fact table, written as
     Parquet folders below ``out``; returns the written tables read back.
 
     CSV input is read with the declared trip schema and ``NA`` as NULL. Trips
-    are distinct rows; each gets a ``trip_id``. Dimensions are written first
+    are distinct rows; each gets a unique ``trip_id`` as it is written. Dimensions are written first
     and the fact is joined against the written dimensions, so the ids in the
     fact are exactly those stored. Every trip is kept: keys are matched
-    NULL-safe.
+    NULL-safe. ``names`` limits the star to the dimensions that are needed.
     """
     if fmt == "csv":
         raw = read_csv_typed(spark, source, schemas.TRIPS, nullValue="NA", nanValue="NaN",
@@ -99,13 +99,11 @@ def run_trip_star(spark: SparkSession, source: str, out: str, fmt: str = "parque
     else:
         raw = spark.read.schema(schemas.TRIPS).format(fmt).load(source)
     distinct = S.dedupe_rows(raw)
-    # The seven dimension writes and the numbering of the trips are independent
-    # jobs; they are submitted together.
-    tasks = [(lambda n=n: build_dimension(raw, n).write.mode("overwrite").parquet(f"{out}/{n}")) for n in DIMENSIONS]
-    tasks.append(lambda: S.add_surrogate_key(distinct, "trip_id", TRIP_COLUMNS))
-    trips = run_concurrently(tasks, max_workers=len(tasks))[-1]
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in DIMENSIONS}
-    fact = _fact(trips, written, null_safe=True, max_broadcast_rows=max_broadcast_rows, with_trip_id=True)
+    # The seven dimension writes are independent jobs; they are submitted together.
+    tasks = [(lambda n=n: build_dimension(raw, n).write.mode("overwrite").parquet(f"{out}/{n}")) for n in names]
+    run_concurrently(tasks, max_workers=len(tasks))
+    written = {name: spark.read.parquet(f"{out}/{name}") for name in names}
+    fact = _fact(distinct, written, null_safe=True, with_trip_id=True)
     fact.write.mode("overwrite").parquet(f"{out}/fact_table")
     written["fact_table"] = spark.read.parquet(f"{out}/fact_table")
     return written
@@ -160,8 +158,7 @@ def dropoff_location_dim(spark: SparkSession, root: str) -> DataFrame:
 def trip_fact_strict_joins(spark: SparkSession, root: str) -> DataFrame:
     """The fact table with plain inner joins: a trip with a NULL key drops out."""
     raw = _trips(spark, root)
-    return _fact(S.dedupe_rows(raw), build_dimensions(raw), null_safe=False, max_broadcast_rows=100_000,
-                 with_trip_id=False)
+    return _fact(S.dedupe_rows(raw), build_dimensions(raw), null_safe=False, with_trip_id=False)
 
 
 def trip_pickup_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +198,8 @@ def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_trip_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Trips and revenue per pickup date, queried from the written star schema."""
-    tables = run_trip_star(spark, f"{root}/trips.parquet", run_folder(spark, "daily_trip_revenue"))
+    tables = run_trip_star(spark, f"{root}/trips.parquet", run_folder(spark, "daily_trip_revenue"),
+                           names=("datetime_dim", "trip_distance_dim"))
     return TR.daily_revenue(tables["fact_table"], tables["datetime_dim"], tables["trip_distance_dim"])
 
 
@@ -269,23 +267,21 @@ DROPOFF_LOCATION_DIM_SQL = "SELECT * FROM " + _duck_dim(
 )
 
 
-def _duck_fact(null_safe: bool, with_trip_id: bool) -> str:
+def _duck_fact(null_safe: bool) -> str:
     eq = "IS NOT DISTINCT FROM" if null_safe else "="
     joins = []
     for i, (name, (keys, id_name)) in enumerate(DIMENSIONS.items()):
         cond = " AND ".join(f"t.{k} {eq} d{i}.{k}" for k in keys)
         joins.append(f"JOIN {_duck_dim(keys, id_name)} d{i} ON {cond}")
-    head = "t.trip_id, " if with_trip_id else ""
     cols = ", ".join(
         f"t.{c}" if c in FACT_KEEP else c for c in FACT_ORDER
     )
-    src = (f"(SELECT *, (row_number() OVER (ORDER BY {_ORDER_ALL}) - 1) AS trip_id FROM {_DISTINCT})"
-           if with_trip_id else _DISTINCT)
-    return f"SELECT {head}{cols} FROM {src} t " + " ".join(joins)
+    return f"SELECT {cols} FROM {_DISTINCT} t " + " ".join(joins)
 
 
-TRIP_STAR_SCHEMA_SQL = _duck_fact(null_safe=True, with_trip_id=True)
-TRIP_FACT_STRICT_JOINS_SQL = _duck_fact(null_safe=False, with_trip_id=False)
+#: The fact table without ``trip_id``, whose values only have to be unique.
+TRIP_STAR_SCHEMA_SQL = _duck_fact(null_safe=True)
+TRIP_FACT_STRICT_JOINS_SQL = _duck_fact(null_safe=False)
 
 TRIP_PICKUP_DATES_SQL = "SELECT " + ", ".join(
     f"CAST({c} AS DATE) AS {c}" if c in (PICKUP, DROPOFF) else c for c in TRIP_COLUMNS

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from strata import schemas
 from strata.operators import weather as W
 from strata.session import run_folder
-from strata.sources.files import read_snapshot, read_table, write_snapshot
+from strata.sources.catalog import overwrite_partitions
+from strata.sources.files import read_snapshot, read_snapshots, read_table, write_snapshot
 
 DEFAULT_RUN_TS = dt.datetime(2024, 6, 1, 6, 0, 0)
 
@@ -50,6 +51,19 @@ def weather_etl(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RU
     return run_weather_etl(spark, _payloads(spark, root), run_folder(spark, "weather_etl"), run_ts)
 
 
+def weather_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and daily run, the number of stored observations and the latest one.
+
+    Each calendar date of requests is one run, stamped with the midnight that ends it.
+    All runs are written in one pass, each as its own snapshot, and read together.
+    """
+    out = run_folder(spark, "weather_snapshot_history")
+    stamp = F.date_format(F.date_add(F.to_date("requested_at"), 1), "yyyyMMdd000000").alias("run_ts")
+    rows = W.flatten_weather(W.parse_responses(_payloads(spark, root)), keep=["requested_at"])
+    overwrite_partitions(rows.select(*W.OBSERVATION_COLUMNS, stamp), out, ["run_ts"])
+    return W.snapshot_history(read_snapshots(spark, out, OBSERVATION_SCHEMA))
+
+
 def weather_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Responses that cannot become observations, with the reason."""
     return W.bad_payloads(W.parse_responses(_payloads(spark, root)))

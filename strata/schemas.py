@@ -125,8 +125,8 @@ WEATHER_BODY = T.StructType([
         T.StructField("temp", T.DoubleType()),
         T.StructField("temp_min", T.DoubleType()),
         T.StructField("temp_max", T.DoubleType()),
-        T.StructField("pressure", T.IntegerType()),
-        T.StructField("humidity", T.IntegerType()),
+        T.StructField("pressure", T.DoubleType()),
+        T.StructField("humidity", T.DoubleType()),
     ])),
     T.StructField("wind", T.StructType([T.StructField("speed", T.DoubleType())])),
     T.StructField("sys", T.StructType([
@@ -144,9 +144,10 @@ QUOTE_MESSAGES = T.StructType([
 
 
 def quote_payload_schema() -> T.StructType:
-    """Quote message payload: the raw file headers as JSON fields, dates as text."""
+    """Quote message payload: the raw file headers as JSON fields, dates as text,
+    volumes as decimals (a whole number may be written as 100.0)."""
     fields = []
     for raw, field in zip(QUOTE_RAW_NAMES, QUOTES.fields):
-        dtype = T.StringType() if raw == "Date" else field.dataType
+        dtype = {"Date": T.StringType(), "Volume": T.DecimalType(38, 10)}.get(raw, field.dataType)
         fields.append(T.StructField(raw, dtype))
     return T.StructType(fields)

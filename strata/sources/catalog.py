@@ -89,8 +89,10 @@ def append_rows(df: DataFrame, table: str) -> None:
 
 def overwrite_rows(df: DataFrame, table: str) -> None:
     """Replace every row of ``table`` (all partitions) with ``df``."""
+    rows = _by_name(df, df.sparkSession, table)
+    parts = [c.name for c in df.sparkSession.catalog.listColumns(table) if c.isPartition]
     (
-        _by_name(df, df.sparkSession, table)
+        (rows.hint("rebalance", *parts) if parts else rows)
         .write.option("partitionOverwriteMode", "static")
         .insertInto(table, overwrite=True)
     )
@@ -152,11 +154,12 @@ def load_partition(df: DataFrame, table: str, spec: dict[str, str]) -> None:
     """Replace exactly one named partition of ``table`` with the rows of ``df``.
 
     The partition is emptied even when ``df`` has no rows; other partitions
-    are untouched.
+    are untouched. Rows with an empty partition value lie in the partition of
+    NULL, so an empty value names that one.
     """
     spark = df.sparkSession
     cols = [c.name for c in spark.catalog.listColumns(table) if c.name not in spec]
-    part = ", ".join(f"`{k}` = {sql_string(v)}" for k, v in spec.items())
+    part = ", ".join(f"`{k}` = {sql_string(v) if v else 'NULL'}" for k, v in spec.items())
     spark.sql(
         f"INSERT OVERWRITE TABLE {check_name(table)} PARTITION ({part}) SELECT "
         + ", ".join(f"`{c}`" for c in cols) + " FROM {src}",

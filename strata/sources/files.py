@@ -143,25 +143,19 @@ def write_snapshot(df: DataFrame, root: str, run_ts, fmt: str = "parquet") -> st
     """Store ``df`` as the snapshot of one run below ``root``.
 
     Snapshots are partitions ``run_ts=yyyyMMddHHmmss``; a rerun with the same
-    run time replaces only its own snapshot. Returns the stamp.
+    run time replaces only its own snapshot, also by an empty one. Returns the stamp.
     """
     stamp = run_stamp(run_ts)
-    (
-        df.withColumn("run_ts", F.lit(stamp))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_ts")
-        .format(fmt)
-        .save(root)
-    )
+    df.write.mode("overwrite").format(fmt).save(f"{root}/run_ts={stamp}")
     return stamp
 
 
+def read_snapshots(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The rows of all snapshots below ``root``, each with its ``run_ts``."""
+    full = T.StructType(list(schema.fields) + [T.StructField("run_ts", T.StringType())])
+    return spark.read.schema(full).format(fmt).load(root)
+
+
 def read_snapshot(spark: SparkSession, root: str, stamp: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """The rows of one snapshot written by :func:`write_snapshot`."""
-    full = T.StructType(list(schema.fields) + [T.StructField("run_ts", T.StringType())])
-    return (
-        spark.read.schema(full).format(fmt).load(root)
-        .where(F.col("run_ts") == stamp)
-        .drop("run_ts")
-    )
+    return read_snapshots(spark, root, schema, fmt).where(F.col("run_ts") == stamp).drop("run_ts")

@@ -108,7 +108,7 @@ def test_state_never_agreeing(spark):
     assert ranking == [("B", 1, 1), ("A", 1, 0)]
 
 
-def test_salted_pairs_match_plain_join(spark, data_dir):
+def test_gridded_pairs_match_plain_join(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     c, t = jobs._warehouse_rows(spark, root)
     plain = c.join(t, "state").count()

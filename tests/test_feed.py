@@ -93,7 +93,8 @@ def test_dedupe_keeps_first_delivery(spark, data_dir, folder, tmp_path):
 
 
 def test_dedupe_across_batches(spark, tmp_path):
-    # Made-up messages: one quote day delivered in three files, in offset order.
+    # Made-up messages: one quote day delivered in three files. The smallest
+    # offset counts, also when it comes last.
     folder = tmp_path / "topic"
     payload = json.dumps({"Date": "2020-01-02", "Symbol": "AB", "Close": 1.5})
     t0 = dt.datetime(2024, 5, 6, 9, 0)
@@ -102,7 +103,7 @@ def test_dedupe_across_batches(spark, tmp_path):
             .write.parquet(str(folder / f"f{i}"))
     source = SF.FeedSource(fmt="parquet", path=str(folder) + "/*", messages_per_file=2)
     got = SF.run_deduped_feed(spark, source, str(tmp_path / "out"), max_per_batch=2)
-    assert [r.msg_offset for r in got.collect()] == [3]
+    assert [r.msg_offset for r in got.collect()] == [2]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
