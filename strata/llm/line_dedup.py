@@ -13,6 +13,8 @@ them, so that a large group of variants is joined without comparing all its pair
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from strata.llm.workers import ship_package
 EDITS = 2
 #: Shorter lines are never removed: headings, bullets and brackets repeat by nature.
 LEAST_CHARS = 24
+#: Classes in which characters are counted, to tell unlike lines apart before they are paired.
+LETTERS = 32
 
 
 def segment(length: np.ndarray, number: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +127,19 @@ def _close(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     return near.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def _letters(texts: DataFrame) -> DataFrame:
+    """``line_id, letters``: how many characters of each line fall into each of 32 classes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = (np.frombuffer(x.as_py().encode("utf-32-le"), np.uint32) % LETTERS for x in batch.column("line"))
+            counts = [np.bincount(c, minlength=LETTERS).astype(np.int32) for c in codes]
+            yield pa.RecordBatch.from_arrays([batch.column("line_id"), pa.array(counts, pa.list_(pa.int32()))],
+                                             names=["line_id", "letters"])
+
+    return texts.select("line_id", "line").mapInArrow(run, "line_id long, letters array<int>")
+
+
 def line_groups(lines: DataFrame, edits: int) -> DataFrame:
     """``line_id, component`` for lines that are close to another line."""
     keys = _keys(lines, edits)
@@ -139,10 +156,14 @@ def line_groups(lines: DataFrame, edits: int) -> DataFrame:
         "key", "line_id", "indexed", F.coalesce("component", "line_id").alias("group")), "line-groups")
     mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
     open_lists = placed.join(mixed.select("key"), "key", "left_semi")
-    x, y = (open_lists.select("key", F.struct("line_id", "group", "indexed").alias(n)) for n in ("x", "y"))
-    pairs = x.join(y, "key").filter("x.group <> y.group AND x.indexed AND (NOT y.indexed OR x.line_id < y.line_id)")
+    sides = saved(open_lists.join(_letters(texts), "line_id"), "line-open")
+    x, y = (sides.select("key", F.struct("line_id", "group", "indexed", "letters").alias(n)) for n in ("x", "y"))
+    # One edit changes the number of letters in two classes by one at most.
+    differ = reduce(add, [F.abs(F.get("x.letters", F.lit(i)) - F.get("y.letters", F.lit(i))) for i in range(LETTERS)])
+    pairs = x.join(y, "key").filter(differ <= 2 * edits).filter("x.group <> y.group AND x.indexed AND (NOT y.indexed OR x.line_id < y.line_id)")
     pairs = pairs.select(F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b"))
-    rest = _close(pairs.distinct().join(led, ["a", "b"], "left_anti"), texts, edits)
+    pairs = saved(pairs.distinct(), "line-pairs")
+    rest = _close(pairs.join(led, ["a", "b"], "left_anti"), texts, edits)
     return connected(links.union(rest)).select(F.col("node").alias("line_id"), "component")
 
 
