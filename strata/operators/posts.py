@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import schemas
@@ -18,6 +18,53 @@ def parse_posts(raw: DataFrame, payload: str = "payload") -> DataFrame:
     return raw.select(F.from_json(payload, schemas.POSTS).alias("_p")).select("_p.*")
 
 
+#: A post as the timeline service returns it. Only reposts have ``retweeted_status``.
+TIMELINE_POST = """array<struct<id: bigint, user: struct<screen_name: string>, full_text: string, favorite_count: bigint,
+    retweet_count: bigint, created_at: string, retweeted_status: struct<id: bigint>>>"""
+MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+SERVICE_TIME = r"^\w{3} (\w{3}) (\d{2}) (\d{2}):(\d{2}):(\d{2}) ([+-]\d{2})(\d{2}) (\d{4})$"
+
+
+def service_time(text: Column) -> Column:
+    """Times such as ``Sat Mar 09 08:05:03 +0000 2019`` as UTC wall-clock times.
+
+    Text of any other form gives NULL. The session's time zone plays no part.
+    """
+    part = lambda i: F.regexp_extract(text, SERVICE_TIME, i)
+    number = lambda i: part(i).try_cast("int")
+    month = F.floor((F.instr(F.lit(MONTHS), part(1)) + 2) / 3).cast("int")
+    local = F.try_make_timestamp_ntz(number(8), month, number(2), number(3), number(4), number(5).cast("decimal(8,6)"))
+    minutes = F.when(part(6).startswith("-"), -number(7)).otherwise(number(7))
+    return F.when(F.regexp_like(text, F.lit(SERVICE_TIME)),
+                  local - F.make_dt_interval(F.lit(0), F.coalesce(number(6), F.lit(0)), F.coalesce(minutes, F.lit(0))))
+
+
+def answered(status: Column, body: Column) -> Column:
+    """Whether a timeline response is a success that holds a JSON array."""
+    posts = F.from_json(body, TIMELINE_POST)
+    return F.coalesce((status == 200) & F.regexp_like(body, F.lit(r"^\s*\[")) & posts.isNotNull(), F.lit(False))
+
+
+def parse_timelines(responses: DataFrame) -> DataFrame:
+    """The posts of timeline responses, in the stored layout of posts.
+
+    ``responses`` has ``status``, ``body`` and ``fetched_at``. A failed response gives no
+    row (see :func:`failed_timelines`). ``is_repost`` says whether the service sent the
+    reposted original with the post.
+    """
+    post = F.explode(F.from_json("body", TIMELINE_POST)).alias("p")
+    posts = responses.where(answered(F.col("status"), F.col("body"))).select(post, "fetched_at").where("p IS NOT NULL")
+    return posts.select(
+        "p.id", "p.user", "p.full_text", "p.favorite_count", "p.retweet_count",
+        service_time(F.col("p.created_at")).alias("created_at"),
+        F.col("p.retweeted_status").isNotNull().alias("is_repost"), "fetched_at")
+
+
+def failed_timelines(responses: DataFrame) -> DataFrame:
+    """The responses that hold no timeline, whole, to be looked into or fetched again."""
+    return responses.where(~answered(F.col("status"), F.col("body")))
+
+
 def flatten_posts(posts: DataFrame) -> DataFrame:
     """Author (NULL when the user is NULL), full text unchanged, counts and
     creation time; one row per input row."""

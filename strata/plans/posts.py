@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata import schemas
 from strata.operators import posts as PO
@@ -101,22 +100,29 @@ FROM n JOIN f x ON x.id = n.id AND x.a = 1 JOIN f y ON y.id = n.id AND y.b = 1
 
 
 def fetch_timelines(spark: SparkSession, authors: DataFrame, url_template: str, transport, fetched_at,
-                    max_attempts: int = 3) -> DataFrame:
-    """Call the posts API once per author (``screen_name``) and return the
-    returned timeline posts as raw rows in the stored post layout, stamped
-    with ``fetched_at``. A response is a JSON array of post objects; a failed
-    or malformed response contributes no rows.
+                    out: str, max_attempts: int = 3) -> DataFrame:
+    """Call the posts API once per author (``screen_name``) and load what it returns.
+
+    The responses are stored below ``out`` before anything reads them, so no author is
+    called twice. Returns the posts, as :func:`load_timelines` does.
     """
     from strata.sources.http import fetch_json, templated_urls
 
     requests = authors.select("screen_name").distinct().withColumn(
         "url", templated_urls(authors, url_template, "{user}", "screen_name")
     )
-    fetched = fetch_json(requests, transport, max_attempts=max_attempts)
-    post_fields = T.StructType([f for f in schemas.POSTS.fields if f.name != "fetched_at"])
-    posts = F.from_json(F.when(F.col("status") == 200, F.col("body")), T.ArrayType(post_fields))
-    return (
-        fetched.select(F.explode_outer(posts).alias("_p"))
-        .where(F.col("_p").isNotNull())
-        .select("_p.*", F.lit(fetched_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("fetched_at"))
-    )
+    fetched = fetch_json(requests, transport, max_attempts=max_attempts, keep=["screen_name"])
+    stamp = F.lit(fetched_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("fetched_at")
+    fetched.select("*", stamp).write.parquet(f"{out}/responses")
+    return load_timelines(spark.read.parquet(f"{out}/responses"), out)
+
+
+def load_timelines(responses: DataFrame, out: str) -> DataFrame:
+    """Store the posts of raw timeline responses, and apart from them the responses that failed.
+
+    ``{out}/posts`` holds posts in the layout that the post jobs read; ``{out}/failed``
+    holds each failed response with its status. Returns the stored posts.
+    """
+    PO.failed_timelines(responses).write.mode("overwrite").parquet(f"{out}/failed")
+    PO.parse_timelines(responses).write.mode("overwrite").parquet(f"{out}/posts")
+    return responses.sparkSession.read.schema(schemas.POSTS).parquet(f"{out}/posts")

@@ -109,6 +109,89 @@ def run_trip_star(spark: SparkSession, source: str, out: str, fmt: str = "parque
     return written
 
 
+_LOAD = T.StructField("load_no", T.IntegerType())
+_GROWING_FACT = T.StructType([T.StructField("trip_id", T.LongType())] + [
+    schemas.TRIPS[c] if c in FACT_KEEP else T.StructField(c, T.LongType()) for c in FACT_ORDER])
+
+
+def _member_schema(name: str) -> T.StructType:
+    keys, id_name = DIMENSIONS[name]
+    return T.StructType([*(schemas.TRIPS[k] for k in keys), T.StructField(id_name, T.LongType())])
+
+
+def _stored(spark: SparkSession, out: str, name: str) -> DataFrame:
+    schema = _GROWING_FACT if name == "fact_table" else _member_schema(name)
+    return spark.read.schema(T.StructType([*schema.fields, _LOAD])).parquet(f"{out}/{name}")
+
+
+def _unknown(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose keys are not among the known ones (NULL equals NULL, NaN equals NaN)."""
+    other = known.select(*[F.col(k).alias(f"_known_{k}") for k in keys])
+    return rows.join(other, [rows[k].eqNullSafe(other[f"_known_{k}"]) for k in keys], "left_anti")
+
+
+def create_growing_star(spark: SparkSession, out: str) -> None:
+    """An empty trip star below ``out``, to be filled by :func:`load_trips`."""
+    empty = {name: _member_schema(name) for name in DIMENSIONS} | {"fact_table": _GROWING_FACT}
+    run_concurrently((lambda n=n, s=s: spark.createDataFrame([], s).write.parquet(f"{out}/{n}/load_no=0"))
+                     for n, s in empty.items())
+
+
+def load_trips(spark: SparkSession, trips: DataFrame, out: str) -> int:
+    """Add the trips that a growing star lacks, and return the number of the load.
+
+    Each load adds one partition (``load_no``) to every table and changes no other, so ids
+    given before stay. New dimension members are numbered after the known ones. The fact
+    is written last: a load that failed before that left no trip behind, and the next load
+    takes its number and replaces its members. Loading the same trips again adds nothing.
+    """
+    stored = _stored(spark, out, "fact_table")
+    load_no, first_trip = stored.agg(
+        F.coalesce(F.max("load_no"), F.lit(0)) + 1, F.coalesce(F.max("trip_id"), F.lit(-1)) + 1).first()
+    before = F.col("load_no") < load_no
+
+    def add_members(name: str) -> None:
+        keys, id_name = DIMENSIONS[name]
+        known = _stored(spark, out, name).where(before)
+        first = known.agg(F.coalesce(F.max(id_name), F.lit(-1)) + 1).first()[0]
+        new = build_dimension(_unknown(trips.select(*keys).distinct(), known, keys), name)
+        new.withColumn(id_name, F.col(id_name) + first).write.mode("overwrite").parquet(f"{out}/{name}/load_no={load_no}")
+
+    run_concurrently((lambda n=n: add_members(n)) for n in DIMENSIONS)
+    members = {name: _stored(spark, out, name) for name in DIMENSIONS}
+    fact = _fact(S.dedupe_rows(trips), {n: m.drop("load_no") for n, m in members.items()}, null_safe=True,
+                 with_trip_id=False)
+    # Only stored trips with a pair of times that the new ones have can be among them.
+    times = members["datetime_dim"].where(before)
+    pairs = trips.select(PICKUP, DROPOFF).distinct().toDF("_pickup", "_dropoff")
+    met = times.join(pairs, F.col(PICKUP).eqNullSafe(F.col("_pickup")) & F.col(DROPOFF).eqNullSafe(F.col("_dropoff")),
+                     "left_semi")
+    known = stored.where(before).join(met.select("datetime_id"), "datetime_id", "left_semi")
+    new = _unknown(fact, known, FACT_ORDER).withColumn("trip_id", F.monotonically_increasing_id() + first_trip)
+    new.select(*_GROWING_FACT.fieldNames()).write.mode("overwrite").parquet(f"{out}/fact_table/load_no={load_no}")
+    return load_no
+
+
+def growing_star_trips(spark: SparkSession, out: str) -> DataFrame:
+    """Every stored trip with its id, its load, its dimension ids and all columns of ``trips``."""
+    rows = _stored(spark, out, "fact_table")
+    ids = [id_name for _, id_name in DIMENSIONS.values()]
+    for name, (_, id_name) in DIMENSIONS.items():
+        rows = rows.join(_stored(spark, out, name).drop("load_no"), id_name)
+    return rows.select("trip_id", "load_no", *ids, *TRIP_COLUMNS)
+
+
+def extend_trip_star(spark: SparkSession, root: str, first_until: str = "2024-03-25",
+                     second_from: str = "2024-03-20") -> DataFrame:
+    """Load trips into an empty star, then a later file that overlaps the first."""
+    out = run_folder(spark, "extend_trip_star")
+    create_growing_star(spark, out)
+    trips, day = _trips(spark, root), lambda d: F.lit(d).cast("timestamp_ntz")
+    load_trips(spark, trips.where(F.col(PICKUP) < day(first_until)), out)
+    load_trips(spark, trips.where(F.col(PICKUP) >= day(second_from)), out)
+    return growing_star_trips(spark, out)
+
+
 def trip_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """The star schema job over the trip table; returns the fact table."""
     tables = run_trip_star(spark, f"{root}/trips.parquet", run_folder(spark, "trip_star_schema"))
@@ -376,3 +459,8 @@ STAR_ROUND_TRIP_CHECK_SQL = f"""
 SELECT n AS distinct_trips, n AS fact_rows, n AS matched, 0::BIGINT AS only_in_fact, 0::BIGINT AS only_in_trips
 FROM (SELECT count(*) AS n FROM {_DISTINCT})
 """
+
+#: The trips of the growing star and their loads, without ids, whose values are open.
+EXTENDED_TRIPS_SQL = f"""
+SELECT CASE WHEN {PICKUP} < TIMESTAMP '2024-03-25' THEN 1 ELSE 2 END AS load_no, {_COLS} FROM {_DISTINCT}
+"""

@@ -127,6 +127,15 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).options(**opts).option("multiLine", "true").csv(path)
 
 
+def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+    """CSV written by :func:`write_csv_report` with ``text=True``, every column as text.
+
+    Columns are named by the header, which all files below ``path`` share. Fields hold
+    no line feeds, so large files are split.
+    """
+    return spark.read.options(**TEXT_CSV_OPTIONS | {"nullValue": "\u0000", "emptyValue": ""}).csv(path)
+
+
 def convert_format(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write a table in a columnar format (``parquet`` or ``orc``)."""
     if fmt not in ("parquet", "orc", "avro"):

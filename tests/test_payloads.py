@@ -136,18 +136,21 @@ def test_fetch_weather_returns_stored_layout(spark):
     assert [(o.city, o.temp_c) for o in obs] == [("Town", 6.85)]
 
 
-def test_fetch_timelines_explodes_posts(spark):
+def test_fetch_timelines_loads_posts_and_keeps_failures(spark, tmp_path):
     def transport(url):
-        # Made-up posts service: two posts for "ann", a failure for anyone else.
+        # Made-up posts service: three posts for "ann", a refusal for anyone else.
         if url.endswith("ann"):
-            posts = [{"id": i, "user": {"screen_name": "ann"}, "full_text": f"post {i}", "favorite_count": i,
-                      "retweet_count": 0, "created_at": "2023-01-0%dT00:00:00" % i, "is_repost": False}
-                     for i in (1, 2)]
-            return 200, json.dumps(posts)
-        return 500, "oops"
+            posts = [{"id": 2**60 + i, "user": {"screen_name": "ann"}, "full_text": f"post {i}", "favorite_count": i,
+                      "retweet_count": 0, "created_at": f"Sun Mar 1{i} 23:30:05 -0130 2019"} for i in (0, 1)]
+            return 200, json.dumps([*posts, posts[0] | {"id": 7, "created_at": "soon", "retweeted_status": {"id": 1}}])
+        return 403, '{"errors": []}'
 
     authors = spark.createDataFrame([("ann",), ("bob",)], "screen_name string")
-    rows = post_jobs.fetch_timelines(spark, authors, "http://posts.test/timeline?user={user}", transport,
-                                     dt.datetime(2024, 1, 1)).collect()
-    assert sorted(r.id for r in rows) == [1, 2]
-    assert all(r.fetched_at == dt.datetime(2024, 1, 1) and r.user.screen_name == "ann" for r in rows)
+    posts = post_jobs.fetch_timelines(spark, authors, "http://posts.test/timeline?user={user}", transport,
+                                      dt.datetime(2024, 1, 1), str(tmp_path / "out"))
+    assert {(r.id, r.created_at, r.is_repost) for r in posts.collect()} == {
+        (2**60, dt.datetime(2019, 3, 11, 1, 0, 5), False), (2**60 + 1, dt.datetime(2019, 3, 12, 1, 0, 5), False), (7, None, True)}
+    assert all(r.fetched_at == dt.datetime(2024, 1, 1) and r.user.screen_name == "ann" for r in posts.collect())
+    failed = spark.read.parquet(str(tmp_path / "out" / "failed")).collect()
+    assert [(r.screen_name, r.status) for r in failed] == [("bob", 403)]
+    assert post_jobs.PO.latest_posts(post_jobs.PO.latest_versions(posts)).count() == 2
