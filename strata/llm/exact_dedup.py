@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.tables import saved
+
 #: Characters of a text that its first hash covers.
 HEAD_CHARS = 256
 #: Marks for lengths, and for lengths with beginnings: at most this many rows each.
@@ -54,6 +56,8 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .agg(F.min("_key").alias("keep_id"), F.count("*").alias("group_size"))
         .filter("group_size > 1")
     )
+    # From files, the groups are a plain side of the join, which can then split a large group's rows.
+    groups = saved(groups, "copy-groups")
     keep = F.when(F.col("group_size").isNull(), F.col("_key")).otherwise(F.col("keep_id"))
     return hashed.join(groups, "_full", "left").select(
         F.col("_key").alias(key), *carry, keep.alias("keep_id"),
