@@ -42,13 +42,14 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.pmod(F.length(body), F.lit(LENGTH_MARKS)).alias("_length"),
         F.pmod(F.xxhash64(F.length(body), F.substring(body, 1, HEAD_CHARS)), F.lit(HEAD_MARKS)).alias("_head"),
     )
-    heads = rows.groupBy("_length", "_head").count()
+    heads = saved(rows.groupBy("_length", "_head").count(), "copy-heads")
     lengths = heads.groupBy("_length").agg(F.sum("count").alias("n")).filter("n > 1").select("_length")
     marks = (
         heads.join(F.broadcast(lengths), "_length", "left_semi")
         .groupBy("_head").agg(F.sum("count").alias("n")).filter("n > 1")
         .select("_head", F.lit(True).alias("_marked"))
     )
+    marks = saved(marks, "copy-marks")
     hashed = rows.join(F.broadcast(marks), "_head", "left").select(
         "_key", *carry, F.when(F.col("_marked"), F.sha2("_body", 256)).alias("_full"))
     groups = (
