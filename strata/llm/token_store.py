@@ -18,6 +18,7 @@ import io
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,16 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.pieces import ChunkTable, read_model, slices
+from strata.llm.pieces import KEPT_CHARS, ChunkTable, read_model, slices
 from strata.llm.workers import ship_package
 from strata.session import run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+#: Entries of a worker's chunk table.
+CHUNKS = 1_000_000
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 MANIFEST = "shard string, width int, first_key long, last_key long, n_rows long, n_ids long"
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -90,7 +95,8 @@ class ByteCodec:
 
     The split pattern of such vocabularies starts a new part at each space that a
     visible character follows. Texts are cut there, each distinct chunk is encoded by
-    the library once, and the ids are joined by position.
+    the library once, and the ids are joined by position. The new chunks of a text go to
+    the library together: only the first token of each can begin with a space.
     """
 
     def __init__(self, tokenizer: bytes):
@@ -102,7 +108,22 @@ class ByteCodec:
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.cut, self.blank = re.compile(r" (?=\S)"), re.compile(r" (?:\s|$)")
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
-        self.table = ChunkTable(lambda chunk: self._whole(" " + chunk), f"<u{self.width}")
+        self.table = ChunkTable(lambda chunk: self._whole(" " + chunk), f"<u{self.width}", CHUNKS)
+        vocabulary = self.library.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Add chunks without spaces to the table, which starts anew when it is full."""
+        joined = " " + " ".join(chunks)
+        ids = np.array(self.library.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.table.dtype)
+        starts = np.flatnonzero(self.opens[ids]) * self.width
+        if len(starts) != len(chunks):
+            return  # the table asks for each chunk on its own
+        if len(self.table) + len(chunks) > self.table.entries:
+            self.table.clear()
+        raw = ids.tobytes()
+        self.table.update(zip(chunks, (raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)]))))
 
     def _whole(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
@@ -111,7 +132,13 @@ class ByteCodec:
         """Exactly the library's ids of the whole text, as bytes."""
         if any(s in text for s in self.special):
             return np.array(self._whole(text), self.table.dtype).tobytes()
-        first, *rest = self.cut.split(text) if self.blank.search(text) else text.split(" ")
+        if self.blank.search(text):
+            first, *rest = self.cut.split(text)
+        else:
+            first, *rest = text.split(" ")
+            new = [c for c in filterfalse(self.table.__contains__, set(rest)) if len(c) <= KEPT_CHARS]
+            if new:
+                self._learn(new)
         start = np.array(self._whole(first), self.table.dtype).tobytes()
         return start + b"".join(map(self.table.__getitem__, rest))
 
