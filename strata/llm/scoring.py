@@ -1,12 +1,12 @@
 """Language-model scores by logistic context mixing.
 
 The model predicts a text bit by bit. For each number of preceding bytes from none to
-five there is one predictor: counts of both bit values after that context, kept in a
-table of fixed size by the context's hash. The predictors' log-odds are added with
-weights. Which weights, a gate decides by the bit's place in its byte and by how often
-the longest context was seen. A last stage corrects the mixed probability by what was
-observed after like predictions. Weights and corrections are learned online, one small
-batch after another, and the corpus supplies all counts.
+five there is one predictor: counts of both bit values after that very context. The
+predictors' log-odds are added with weights. Which weights, a gate decides by the bit's
+place in its byte and by how often the longest context was seen. A last stage corrects
+the mixed probability by what was observed after like predictions. Counts, weights and
+corrections come from the whole corpus. The counts stay a distributed table, which grows
+with the corpus; each distinct byte sequence is scored once, next to its contexts' counts.
 
 Beside the model's score stands a simple one: words independent of each other, each as
 frequent as in the training texts.
@@ -14,33 +14,34 @@ frequent as in the training texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import saved
-from strata.llm.words import mix, slices, text_words
+from strata.llm.words import slices, text_words
 from strata.llm.workers import ship_package
 
 #: Preceding bytes of the longest context.
 ORDER = 5
-#: Entries of the predictor table, as a power of two. Contexts may share an entry.
-TABLE_BITS = 22
-#: Distinct byte sequences, picked by hash, on which weights and corrections are learned.
-LEARNED_ON = 200_000
+#: Newton steps in which the weights are learned, each over all byte sequences.
+TURNS = 4
+#: About so many most frequent byte sequences are scored in each task; the scores of the others are joined.
+FREQUENT_RUNS = 1 << 20
 #: So many most frequent words are counted in each task; the counts of the others are joined.
 FREQUENT = 1 << 17
 #: Number that stands for the end of a text among the words.
 END = np.uint64(1)
 
-_CACHE_BITS = 21
+_GUESS_BITS = 22
 _GATES = 8 * 4
+_STEPS = 33
 
 
 def byte_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,137 +89,211 @@ def count_runs(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
-def _entries(runs: np.ndarray, bit: int) -> Iterator[np.ndarray]:
-    """Table entry of each predictor for one bit of the last byte."""
-    node = (np.uint64(1) << np.uint64(bit)) | ((runs & np.uint64(255)) >> np.uint64(8 - bit))
-    for order in range(ORDER + 1):
-        context = (runs >> np.uint64(8)) & np.uint64((1 << (8 * order)) - 1)
-        yield mix((context << np.uint64(8) | node) * np.uint64(ORDER + 1) + np.uint64(order)) >> np.uint64(64 - TABLE_BITS)
-
-
 def _bit(runs: np.ndarray, bit: int) -> np.ndarray:
     return (runs >> np.uint64(7 - bit)) & np.uint64(1) == 1
 
 
-def count_bits(counted: DataFrame) -> DataFrame:
-    """``entry, zeros, ones``: what the predictors saw, from the counted byte sequences."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = 1 << TABLE_BITS
-        seen = np.zeros((2, size))
-        for batch in batches:
-            runs, n = batch.column("run").to_numpy().view(np.uint64), batch.column("n").to_numpy()
-            for bit in range(8):
-                one = _bit(runs, bit)
-                for entry in _entries(runs, bit):
-                    np.add.at(seen[0], entry[~one], n[~one])
-                    np.add.at(seen[1], entry[one], n[one])
-        used = np.flatnonzero(seen.any(axis=0))
-        for start in range(0, len(used), 500_000):
-            some = used[start:start + 500_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(x[some]) for x in seen)],
-                                             names=["entry", "zeros", "ones"])
+class Tally:
+    """How often byte sequences occur, in their order, so that a range's count is a difference."""
 
-    found = counted.mapInArrow(run, "entry long, zeros double, ones double")
-    return found.groupBy("entry").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+    def __init__(self, runs: np.ndarray, counts: np.ndarray, order: int):
+        self.part = np.uint64((1 << (8 * (order + 1))) - 1)
+        self.runs, number = np.unique(runs & self.part, return_inverse=True)
+        self.sums = np.append(0.0, np.cumsum(np.bincount(number, counts, len(self.runs))))
 
+    def _below(self, runs: np.ndarray) -> np.ndarray:
+        return self.sums[np.searchsorted(self.runs, runs)]
 
-def _odds(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
+    def bits(self, runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each bit of the last byte: zeros and ones seen there after the same context and bits."""
+        start = runs & self.part & ~np.uint64(255)
+        before, after = self._below(start), self._below(start + np.uint64(256))
+        for bit in range(8):
+            half, one = np.uint64(128 >> bit), _bit(runs, bit)
+            middle = self._below(start + half)
+            yield middle - before, after - middle
+            before, after = np.where(one, middle, before), np.where(one, after, middle)
+            start = start + half * one
 
 
 class ContextMixer:
-    """The trained model: predictor table, gated weights and corrections."""
+    """Gated weights of the predictors, and corrections."""
 
-    def __init__(self, zeros: np.ndarray, ones: np.ndarray):
-        self.zeros, self.ones = zeros.astype(np.float32), ones.astype(np.float32)
+    def __init__(self):
         self.weights = np.full((_GATES, ORDER + 2), 1 / (ORDER + 1))
         self.weights[:, -1] = 0
-        steps = 1 / (1 + np.exp(-np.linspace(-8, 8, 33)))
-        self.hits, self.tries = np.tile(steps * 20, (_GATES, 1)), np.full((_GATES, 33), 20.0)
-        self.cache = None
-
-    def _inputs(self, runs: np.ndarray, bit: int, own: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Log-odds of each predictor, and the gate. ``own``: leave the run's own occurrence out."""
-        one = _bit(runs, bit)
-        inputs = np.ones((len(runs), ORDER + 2))
-        for order, entry in enumerate(_entries(runs, bit)):
-            zeros, ones = self.zeros[entry].astype(float), self.ones[entry].astype(float)
-            if own:
-                zeros, ones = np.maximum(0, zeros - ~one), np.maximum(0, ones - one)
-            inputs[:, order] = np.log((ones + 0.1) / (zeros + 0.1))
-        seen = zeros + ones
-        return inputs, bit * 4 + (seen > 0).astype(int) + (seen > 4) + (seen > 64)
-
-    def _mixed(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        total = (inputs * self.weights[gate]).sum(axis=1)
-        return 1 / (1 + np.exp(-np.clip(total, -14, 14)))
-
-    def _corrected(self, p: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        step = np.clip(np.rint((_odds(p) + 8) * 2), 0, 32).astype(int)
-        return (p + self.hits[gate, step] / self.tries[gate, step]) / 2
-
-    def learn(self, runs: np.ndarray, counts: np.ndarray, batch: int = 256) -> None:
-        """Learn online from byte sequences, each as often as it occurs."""
-        random = np.random.default_rng(11)
-        if not len(runs):
-            return
-        stream = random.choice(len(runs), LEARNED_ON, p=counts / counts.sum())
-        for bit in range(8):
-            inputs, gate = self._inputs(runs[stream], bit, own=True)
-            one = _bit(runs[stream], bit)
-            for start in range(0, len(stream), batch):
-                part = slice(start, start + batch)
-                x, g = inputs[part], gate[part]
-                p = self._mixed(x, g)
-                rate = 0.02 / (1 + start / 20_000)
-                np.add.at(self.weights, g, rate * np.clip((one[part] - p)[:, None] * x, -4, 4))
-                step = np.clip(np.rint((_odds(p) + 8) * 2), 0, 32).astype(int)
-                np.add.at(self.hits, (g, step), one[part])
-                np.add.at(self.tries, (g, step), 1)
-
-    def log10(self, runs: np.ndarray) -> np.ndarray:
+        self._correct(np.zeros((_GATES, _STEPS)), np.zeros((_GATES, _STEPS)))
+
+    def _correct(self, hits: np.ndarray, tries: np.ndarray) -> None:
+        expected = 1 / (1 + np.exp(-np.linspace(-8, 8, _STEPS)))
+        self.corrections = (hits + 20 * expected) / (tries + 20)
+
+    def _mixed(self, runs: np.ndarray, tallies: list[Tally], own: bool) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per bit: log-odds of each predictor, gate, mixed probability and its step.
+
+        ``own``: leave the occurrence that is predicted out of the counts.
+        """
+        for bit, seen in enumerate(zip(*(t.bits(runs) for t in tallies))):
+            one, inputs = _bit(runs, bit), np.ones((len(runs), ORDER + 2))
+            for order, (zeros, ones) in enumerate(seen):
+                if own:
+                    zeros, ones = zeros - ~one, ones - one
+                inputs[:, order] = np.log((ones + 0.1) / (zeros + 0.1))
+            total = zeros + ones
+            gate = bit * 4 + (total > 0).astype(int) + (total > 4) + (total > 64)
+            odds = np.clip((inputs * self.weights[gate]).sum(axis=1), -14, 14)
+            yield inputs, gate, 1 / (1 + np.exp(-odds)), np.clip(np.rint((odds + 8) * 2), 0, _STEPS - 1).astype(int)
+
+    def statistics(self, runs: np.ndarray, counts: np.ndarray, tallies: list[Tally]) -> np.ndarray:
+        """What ``learn`` needs to know of some byte sequences; adds up over all of them."""
+        size = ORDER + 2
+        slope, bend = np.zeros((_GATES, size)), np.zeros((_GATES, size, size))
+        hits, tries = np.zeros(_GATES * _STEPS), np.zeros(_GATES * _STEPS)
+        for part in _parts(len(runs)):
+            n = counts[part].astype(float)
+            for bit, (inputs, gate, p, step) in enumerate(self._mixed(runs[part], tallies, own=True)):
+                one = _bit(runs[part], bit)
+                for g in range(bit * 4, bit * 4 + 4):
+                    own = gate == g
+                    x, q, m = inputs[own], p[own], n[own]
+                    slope[g] += x.T @ (m * (one[own] - q))
+                    bend[g] += (x * (m * q * (1 - q))[:, None]).T @ x
+                hits += np.bincount(gate * _STEPS + step, n * one, len(hits))
+                tries += np.bincount(gate * _STEPS + step, n, len(tries))
+        return np.concatenate([slope.ravel(), bend.ravel(), hits, tries])
+
+    def learn(self, found: np.ndarray) -> None:
+        """One Newton step towards the likeliest weights, from the statistics of all sequences."""
+        size = ORDER + 2
+        slope, bend, hits, tries = np.split(found, np.cumsum([_GATES * size, _GATES * size**2, _GATES * _STEPS]))
+        bend = bend.reshape(_GATES, size, size) + np.eye(size)
+        step = np.linalg.solve(bend, slope.reshape(_GATES, size, 1))[:, :, 0]
+        self.weights += np.clip(step, -0.5, 0.5)
+        self._correct(hits.reshape(_GATES, _STEPS), tries.reshape(_GATES, _STEPS))
+
+    def log10(self, runs: np.ndarray, tallies: list[Tally]) -> np.ndarray:
         """Log-probability of each run's last byte after the others."""
         total = np.zeros(len(runs))
-        for bit in range(8):
-            inputs, gate = self._inputs(runs, bit, own=False)
-            p = self._corrected(self._mixed(inputs, gate), gate)
-            total += np.log10(np.where(_bit(runs, bit), p, 1 - p))
+        for part in _parts(len(runs)):
+            for bit, (_, gate, p, step) in enumerate(self._mixed(runs[part], tallies, own=False)):
+                p = (p + self.corrections[gate, step]) / 2
+                total[part] += np.log10(np.where(_bit(runs[part], bit), p, 1 - p))
         return total
 
-    def score(self, runs: np.ndarray) -> np.ndarray:
-        """As ``log10``, through a table of runs met before."""
-        if self.cache is None:
-            self.cache = np.zeros(1 << _CACHE_BITS, np.uint64), np.zeros(1 << _CACHE_BITS, np.float32)
-        known, values = self.cache
-        at = mix(runs) >> np.uint64(64 - _CACHE_BITS)
-        out = values[at].astype(np.float64)
-        new = np.flatnonzero(known[at] != runs + np.uint64(1))
-        if len(new):
-            distinct, number = np.unique(runs[new], return_inverse=True)
-            found = np.concatenate([self.log10(distinct[i:i + 100_000]) for i in range(0, len(distinct), 100_000)])
-            out[new] = found[number]
-            at = mix(distinct) >> np.uint64(64 - _CACHE_BITS)
-            # Of several runs for one place, the one written last must own both arrays.
-            places, last = np.unique(at[::-1], return_index=True)
-            last = len(at) - 1 - last
-            known[places], values[places] = distinct[last] + np.uint64(1), found[last]
-        return out
-
-
-def train_mixer(texts: DataFrame) -> ContextMixer:
-    """Count all texts, then learn weights on a bounded sample of what was counted."""
-    counted = saved(count_runs(texts), "byte-runs")
-    seen = count_bits(counted).toArrow()
-    size = 1 << TABLE_BITS
-    table = np.zeros((2, size), np.float32)
-    for row, name in enumerate(("zeros", "ones")):
-        table[row, seen["entry"].to_numpy()] = seen[name].to_numpy()
-    one_in = max(1, counted.count() // LEARNED_ON)
-    sample = counted.filter(F.pmod(F.xxhash64("run"), F.lit(one_in)) == 0).toArrow()
-    model = ContextMixer(*table)
-    model.learn(sample["run"].to_numpy().view(np.uint64), sample["n"].to_numpy())
-    return model
+
+def _parts(n: int, size: int = 50_000) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, n, size))
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch], least: int = 500_000) -> Iterator[pa.Table]:
+    """Sorted rows in blocks of some size; rows of equal ``near`` stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in (b for b in batches if b.num_rows):
+        near = batch.column("near").to_numpy()
+        cut = int(np.searchsorted(near, near[-1]))
+        if cut and sum(len(b) for b in held) + cut >= least:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+            batch = batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+class CountedContexts:
+    """Counts after every context of the training texts, and the model that mixes them.
+
+    Rows with the same three bytes before the last go to one task, which so has all
+    counts for the contexts of three bytes and more. Shorter contexts are few in any
+    corpus (UTF-8 has some million sequences of three bytes), so every task gets them all.
+    """
+
+    def __init__(self, counted: DataFrame):
+        self.counted, self.model = counted, ContextMixer()
+        short = counted.groupBy(F.col("run").bitwiseAND(F.lit(0xFFFFFF)).alias("run")).agg(F.sum("n").alias("n")).toArrow()
+        self.short = counted.sparkSession.sparkContext.broadcast(
+            (short["run"].to_numpy().view(np.uint64), short["n"].to_numpy()))
+        for _ in range(TURNS):
+            found = self._mapped(counted.withColumn("asked", F.lit(True)), self._statistics(), "place int, value double")
+            total = np.zeros(_GATES * ((ORDER + 2) * (ORDER + 3) + 2 * _STEPS))
+            for place, value in found.groupBy("place").agg(F.sum("value")).collect():
+                total[place] = value
+            self.model.learn(total)
+
+    def _mapped(self, rows: DataFrame, work: Callable, kinds: str) -> DataFrame:
+        """``work`` on the rows that are ``asked``, with the tallies of all rows around them."""
+        short = self.short
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            near = [Tally(*short.value, order) for order in range(3)]
+            for block in _whole_contexts(batches):
+                runs, n = block["run"].to_numpy().view(np.uint64), block["n"].to_numpy()
+                asked = block["asked"].to_numpy()
+                yield work(runs[asked], n[asked], [*near, *(Tally(runs, n, order) for order in range(3, ORDER + 1))])
+
+        near = F.shiftright("run", 8).bitwiseAND(F.lit(0xFFFFFF))
+        return rows.select("run", "n", "asked", near.alias("near")).repartition("near").sortWithinPartitions(
+            "near", "run").mapInArrow(run, kinds)
+
+    def _statistics(self) -> Callable:
+        model = self.model
+
+        def work(runs: np.ndarray, n: np.ndarray, tallies: list[Tally]) -> pa.RecordBatch:
+            found = model.statistics(runs, n, tallies)
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(len(found), dtype=np.int32)), pa.array(found)],
+                                              names=["place", "value"])
+
+        return work
+
+    def scores(self, rows: DataFrame) -> DataFrame:
+        """``run, log``: log10 probability of the last byte of each row of ``run, n, asked`` that is asked."""
+        model = self.model
+
+        def work(runs: np.ndarray, n: np.ndarray, tallies: list[Tally]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(model.log10(runs, tallies))],
+                                              names=["run", "log"])
+
+        return self._mapped(rows, work, "run long, log double")
+
+    def frequent(self) -> tuple[np.ndarray, np.ndarray]:
+        """The most frequent sequences, in order, and their scores."""
+        level = F.floor(F.log2("n") * 4)
+        levels = sorted(self.counted.groupBy(level.alias("level")).count().collect(), reverse=True)
+        size = np.cumsum([count for _, count in levels])
+        held = [at for (at, _), total in zip(levels, size) if total <= FREQUENT_RUNS]
+        asked = level >= held[-1] if held else F.lit(False)
+        found = self.scores(self.counted.withColumn("asked", asked)).toArrow()
+        runs = found["run"].to_numpy().view(np.uint64)
+        order = np.argsort(runs)
+        return runs[order], found["log"].to_numpy()[order]
+
+    def others(self, runs: DataFrame) -> DataFrame:
+        """``run, log`` for any distinct ``run``, seen in training or not."""
+        return self.scores(self.counted.withColumn("asked", F.lit(False)).union(
+            runs.select("run", F.lit(0).cast("long"), F.lit(True))))
+
+
+class RunScores:
+    """Finds the scores of byte sequences in a sorted list."""
+
+    def __init__(self, runs: np.ndarray, logs: np.ndarray):
+        # A last entry that no sequence equals, so that the list is never empty.
+        self.runs, self.logs = np.append(runs, np.uint64(2**64 - 1)), np.append(logs, 0.0)
+        self.guess = np.zeros(1 << _GUESS_BITS, np.int32)
+        self.guess[self._place(runs)] = np.arange(len(runs))
+
+    def _place(self, runs: np.ndarray) -> np.ndarray:
+        return (runs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _GUESS_BITS)
+
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each sequence's score, 0 for those not listed, and the places of these."""
+        at = self.guess[self._place(runs)]
+        missed = np.flatnonzero(self.runs[at] != runs)
+        at[missed] = np.searchsorted(self.runs, runs[missed])
+        unlisted = missed[self.runs[at[missed]] != runs[missed]]
+        logs = self.logs[at]
+        logs[unlisted] = 0
+        return logs, unlisted
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -234,10 +309,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _loaded(packed: bytes) -> ContextMixer:
-    import pickle
-
-    return pickle.loads(packed)
+def _loaded(shared: Broadcast) -> RunScores:
+    return RunScores(*shared.value["scores"])
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -250,8 +323,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     probability of the text's bytes and end. NULL counts as the empty text. Without
     training texts all counts are 0 and the model knows nothing.
     """
-    import pickle
-
     spark = docs.sparkSession
     ship_package(spark)
     counts = saved(count_words(training), "word-counts")
@@ -259,14 +330,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     words = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    model = train_mixer(training)
+    contexts = CountedContexts(saved(count_runs(training), "byte-runs"))
     shared = spark.sparkContext.broadcast(
-        {"words": words[order], "n": frequent["n"].to_numpy()[order], "model": pickle.dumps(model)})
-    kinds = "row long, doc_id long, held_out boolean, word long, n long, known long, logs double, score double"
+        {"words": words[order], "n": frequent["n"].to_numpy()[order], "scores": contexts.frequent()})
+    kinds = "row long, doc_id long, held_out boolean, word long, run long, n long, known long, logs double, score double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n = shared.value["words"], shared.value["n"]
-        mixer = _loaded(shared.value["model"])
+        scores = _loaded(shared)
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part, words, places in text_words(batch):
@@ -278,26 +349,35 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 runs, starts = byte_runs(part.column("text"))
                 rows = number + np.arange(len(part))
                 number += len(part)
+                found, unlisted = scores.find(runs)
                 empty = pa.nulls(len(part), pa.int64())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(rows), part.column("doc_id"), part.column("held_out"), empty,
+                    pa.array(rows), part.column("doc_id"), part.column("held_out"), empty, empty,
                     pa.array(np.bincount(text, minlength=len(part))), pa.array(np.bincount(text[held], minlength=len(part))),
-                    pa.array(logs), pa.array(np.add.reduceat(mixer.score(runs), starts))], names=names)
-                rare, row = words[~held], rows[text[~held]]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row), pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.bool_()),
-                    pa.array(rare.view(np.int64)), pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.int64()),
-                    pa.nulls(len(row), pa.float64()), pa.nulls(len(row), pa.float64())], names=names)
+                    pa.array(logs), pa.array(np.add.reduceat(found, starts))], names=names)
+                yield left_over("word", rows[text[~held]], words[~held])
+                yield left_over("run", rows[np.searchsorted(starts, unlisted, "right") - 1], runs[unlisted])
+
+    def left_over(name: str, row: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        filled = {"row": pa.array(row), name: pa.array(values.view(np.int64))}
+        return pa.RecordBatch.from_arrays([filled[f.name] if f.name in filled else pa.nulls(len(row), f.type)
+                                           for f in fields], schema=fields)
 
     names = [c.split()[0] for c in kinds.split(", ")]
+    types = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
+    fields = pa.schema([(name, types[kind]) for name, kind in (c.split() for c in kinds.split(", "))])
     source = docs.select(F.col("doc_id").cast("long"), "text", "held_out")
     scored = saved(source.mapInArrow(run, kinds), "scores")
     rare = scored.filter("word IS NOT NULL").select("row", "word").join(counts, "word").groupBy("row").agg(
         F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
+    runs = scored.filter("run IS NOT NULL").select("row", "run")
+    rest = runs.join(contexts.others(runs.select("run").distinct()), "run").groupBy("row").agg(F.sum("log").alias("rest"))
     base = F.col("logs") + F.coalesce("more", F.lit(0.0)) - F.col("n") * F.log10(F.lit(float(total + distinct + 1)))
-    return scored.filter("word IS NULL").join(rare, "row", "left").select(
+    whole = scored.filter("n IS NOT NULL").join(rare, "row", "left").join(rest, "row", "left")
+    return whole.select(
         "doc_id", "held_out", F.col("n").alias("n_tokens"), (F.col("known") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"))
 
 
 def in_seventh(key: Column) -> Column:
