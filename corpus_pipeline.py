@@ -15,9 +15,15 @@ from strata.llm.tables import saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set ``lang`` by the text; documents without any letter go."""
+    """Set ``lang`` by the text; documents without any letter go.
+
+    Where no document has a language to learn from, ``lang`` stays as it is.
+    """
     model = language.train_languages(docs)
-    found = language.identify(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
+    written = docs.filter(F.regexp_like("text", F.lit(r"\p{L}")))
+    if not model.languages:
+        return written
+    found = language.identify(written, model)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
