@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.pieces import MODEL_FILE, read_model
@@ -25,8 +25,8 @@ from strata.llm.workers import ship_package
 PIECE_BYTES = 8
 #: Longer words are scored in stretches of this many bytes.
 WORD_BYTES = 31
-#: The model is fitted on about this many labelled texts, picked by hash.
-TRAINING_TEXTS = 2_000
+#: The model is fitted on up to this many distinct texts of each language, picked by hash.
+TRAINING_TEXTS = 500
 TURNS = 3
 UNKNOWN = "und"
 
@@ -194,14 +194,17 @@ def _loaded(packed: bytes) -> LanguageModel:
 
 def train_languages(labelled: DataFrame, tokenizer_dir: str | None = None, model: str = MODEL_FILE,
                     texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Fit a model on about ``texts`` rows of ``text, lang``, picked by the text's hash.
+    """Fit a model on rows of ``text, lang``: up to ``texts`` distinct texts of each language.
 
-    Rows without a text or language are not used. Without any row left the model knows
-    no language.
+    They are those with the smallest hashes, so a rare language is learned from all its
+    texts, and copies of a text count once. Rows without a text or language are not used.
+    Without any row left the model knows no language.
     """
-    usable = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-    one_in = max(1, usable.count() // texts)
-    rows = usable.filter(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).toArrow().to_pydict()
+    usable = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).filter("text IS NOT NULL AND lang IS NOT NULL")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    picked = usable.select("lang", "hash").distinct().withColumn("place", place).filter(F.col("place") <= texts)
+    rows = usable.join(F.broadcast(picked.drop("place")), ["lang", "hash"], "left_semi").dropDuplicates(["lang", "hash"])
+    rows = rows.orderBy("lang", "hash").select("text", "lang").toArrow().to_pydict()
     return LanguageModel(short_pieces(read_model(tokenizer_dir, model)), rows["text"], rows["lang"])
 
 
