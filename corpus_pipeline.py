@@ -35,9 +35,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest doc_id, of each group."""
-    gone = near_dedup.near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, the one with the smallest doc_id, of each group.
+
+    Rows that share a doc_id but not the text are different documents. Of rows that
+    repeat both, one stays.
+    """
+    marks = saved(near_dedup.near_duplicates(docs).groupBy(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text")).agg(
+        F.every("first").alias("stays"), F.count("*").alias("n")).filter("n > 1 OR NOT stays"), "near-marks")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
+    repeated = docs.join(marks.filter("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marks, same, "left_anti").union(repeated).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

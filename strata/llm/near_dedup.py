@@ -58,7 +58,7 @@ def _set_id(found: np.ndarray) -> int:
 
 
 def sketch(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, signature``; the last two are NULL without words."""
+    """``doc_id, text_id, n_shingles, set_id, signature``; the last two are NULL without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,13 +66,14 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
                 sets = [shingles(hashes[a:b], words) for a, b in zip(places[:-1], places[1:])]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"),
+                    part.column("text_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([_signature(s) if len(s) else None for s in sets], pa.list_(pa.int32())),
-                ], names=["doc_id", "n_shingles", "set_id", "signature"])
+                ], names=["doc_id", "text_id", "n_shingles", "set_id", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, signature array<int>")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text").mapInArrow(
+        run, "doc_id long, text_id long, n_shingles long, set_id long, signature array<int>")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -87,7 +88,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ], names=["set_id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.select("doc_id"), "doc_id", "left_semi")
+    ids = wanted.select(F.col("doc_id").alias("wanted"))
+    texts = docs.join(ids, F.col("doc_id").cast("long").eqNullSafe(F.col("wanted")), "left_semi")
     sets = texts.select("text").mapInArrow(run, "set_id long, shingles array<long>")
     return sets.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
@@ -187,19 +189,22 @@ def _open_pairs(posts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, n_shingles, component_id, kept``.
+    """One row per row of ``docs``: ``doc_id, n_shingles, component_id, kept, text_id, first``.
 
     Needs ``doc_id`` and ``text``; other columns are not read. A document's set holds
     its distinct runs of ``words`` lower-cased words; a shorter document is one run.
     Documents are linked if their sets' intersection has at least ``percent`` percent of
     the union. ``component_id`` is the smallest doc_id that links lead to. NULL texts and
     texts without words are linked with nothing. Rows that repeat a doc_id each get a
-    row. An empty table gives an empty result.
+    row. ``text_id`` is the text's ``xxhash64``, and ``first`` tells whether doc_id and text
+    are those of the group's first row, which also tells rows of one doc_id apart. An empty
+    table gives an empty result.
     """
     ship_package(docs.sparkSession)
     sketches = saved(sketch(docs, words), "sketches")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
     entries = saved(sketches.filter("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "entries")
+        F.min("doc_id").alias("doc_id"), F.min(place).alias("place"), F.first("signature").alias("signature")), "entries")
     posts = saved(_post(entries), "posts")
     wanted = entries.join(posts.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id")
     sets = saved(_full_sets(docs, wanted, words), "sets")
@@ -209,15 +214,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         links = saved(found if links is None else links.union(found), "near-links")
     rest = _confirmed(saved(_open_pairs(saved(_groups(posts, links), "groups"), sets, percent), "open-pairs"), sets, percent)
     groups = connected(links.union(rest)).select(F.col("node").alias("set_id"), "component")
-    first = entries.select("set_id", "doc_id").join(groups, "set_id").groupBy("component").agg(
-        F.min("doc_id").alias("first"))
-    ids = groups.join(first, "component").select("set_id", "first")
-    own = F.coalesce("first", "smallest", "doc_id")
-    smallest = entries.select("set_id", F.col("doc_id").alias("smallest"))
+    first = entries.select("set_id", "place").join(groups, "set_id").groupBy("component").agg(
+        F.min("place").alias("lead"))
+    ids = groups.join(first, "component").select("set_id", "lead")
+    own = F.coalesce("lead", "smallest", place)
+    smallest = entries.select("set_id", F.col("place").alias("smallest"))
     return (sketches.drop("signature").join(smallest, "set_id", "left").join(ids, "set_id", "left")
-            .select("doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept")))
+            .select("doc_id", "n_shingles", own["doc_id"].alias("component_id"),
+                    F.col("doc_id").eqNullSafe(own["doc_id"]).alias("kept"), "text_id", place.eqNullSafe(own).alias("first")))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents over runs of four words."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), words=4)
+    found = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), words=4)
+    return found.drop("text_id", "first")
