@@ -22,14 +22,14 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
 }
-#: What may be a random string: a run of 20 or more key characters with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{20,}"
+#: What may be a random string: a run of 20 or more key characters.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 #: Cheap tests that every text with a span of the kind passes; others are searched no further.
 LIKELY = {
     "assign": lambda text: _contains_any(F.lower(text), "password", "passwd", "secret", "token", "api_key", "apikey"),
     "access": lambda text: text.contains("AKIA"),
     "hex": lambda text: F.regexp_like(text, F.lit(r"[0-9a-f]{32}")),
-    "random": lambda text: F.regexp_like(text, F.lit(r"[0-9]")),
+    "random": lambda text: F.regexp_like(text, F.lit(r"[A-Za-z0-9+/_-]{20}")),
 }
 #: Log-likelihood ratio per character pair, in nats, from which a string counts as random.
 MARGIN = 0.5
