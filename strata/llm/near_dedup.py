@@ -10,15 +10,15 @@ pair is lost.
 
 Copies of one text are one entry of the index. Within a list of the index, entries are
 first compared with one leading entry, which joins a large group by as many comparisons
-as it has members. Then all entries that share a list but not yet a group are compared.
+as it has members. Entries that share a list but not yet a group are then joined on the
+shingles that tell them from the list's leading entry: variants of one text that were changed
+in different places share few of these, so they meet no more often than similar ones do.
 Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +31,13 @@ from strata.llm.workers import ship_package
 
 #: At a similarity of 0.8, fewer than 38 of 64 coordinates agree once in about 10,000 pairs.
 COORDINATES, MATCHES = 64, 38
-#: Turns in which entries are compared with the leading entry of their lists.
-LEADER_TURNS = 2
+#: Entries are compared with the leading entry of their lists until fewer than one
+#: comparison in this many joins two groups.
+LEADER_YIELD = 50
 
-#: Pairs left after that are first compared by single bits of this many coordinates. Of
-#: two sets with a similarity of 0.8, nine bits in ten agree.
-FINE_BITS, FINE_MATCHES = 2048, 1786
+#: Pairs left after that are first compared by single bits of this many coordinates, and pass
+#: up to so many standard deviations below the agreement that a similar pair has.
+FINE_BITS, FINE_SPREAD = 2048, 4.3
 
 _SEEDS, _FINE_SEEDS = (np.random.default_rng(seed).integers(1, 2**63, n, dtype=np.uint64) | np.uint64(1)
                        for seed, n in ((20240501, COORDINATES), (20240502, FINE_BITS)))
@@ -147,45 +148,67 @@ def _leader_pairs(posts: DataFrame, turn: int) -> DataFrame:
     return best.select(F.col("set_id").alias("a"), F.col("best.leader").alias("b"))
 
 
-def _fine_bits(sets: DataFrame) -> DataFrame:
-    """``set_id, bits``: one bit of each of many more signature coordinates."""
+def _differences(posts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Entries of lists that hold several groups, by what tells them from the list's leading entry.
+
+    ``top, set_id, group, size, differ, near, bits``: ``differ`` are the shingles that only
+    one of the entry and the leading entry ``top`` has, ``near`` tells whether these two are
+    similar enough, and ``bits`` has one bit of each of many signature coordinates of ``differ``.
+    """
+    mixed = posts.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                     F.max_by("set_id", F.struct("met", "set_id")).alias("top")).filter("low <> high")
+    found = posts.join(mixed.select("key", "top"), "key").filter("set_id <> top").select("top", "set_id", "group").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_signature(s.values.to_numpy().view(np.uint64), _FINE_SEEDS) & 1 for s in batch.column("shingles")]
-            packed = [np.packbits(bits.astype(bool)).view(np.int64) for bits in found]
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(packed, pa.list_(pa.int64()))],
-                                             names=["set_id", "bits"])
-
-    return sets.select("set_id", "shingles").mapInArrow(run, "set_id long, bits array<long>")
-
-
-def _open_pairs(posts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+            differ, near, bits = [], [], []
+            for x, top in zip(batch.column("shingles"), batch.column("leading")):
+                x, top = (v.values.to_numpy() for v in (x, top))
+                d = np.setxor1d(x, top, assume_unique=True)
+                differ.append(d)
+                near.append(len(d) * (100 + percent) <= (len(x) + len(top)) * (100 - percent))
+                bits.append(np.packbits((_signature(d.view(np.uint64), _FINE_SEEDS) & 1).astype(bool)).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["top", "set_id", "group", "size"]).columns, pa.array(differ, pa.list_(pa.int64())),
+                 pa.array(near, pa.bool_()), pa.array(bits, pa.list_(pa.int64()))],
+                names=["top", "set_id", "group", "size", "differ", "near", "bits"])
+
+    top = sets.select(F.col("set_id").alias("top"), F.col("shingles").alias("leading"))
+    both = found.join(sets, "set_id").join(top, "top").withColumn("size", F.size("shingles").cast("long"))
+    return both.select("top", "set_id", "group", "size", "shingles", "leading").mapInArrow(
+        run, "top long, set_id long, group long, size long, differ array<long>, near boolean, bits array<long>")
+
+
+def _open_pairs(found: DataFrame, percent: int) -> DataFrame:
     """Pairs of entries that share a list, but no group, and could be similar enough.
 
-    Shingles that only one of these entries has are in no intersection. That bounds the
-    similarity of a pair, and leaves out the heavily changed members of a large group.
+    Two entries that are both near their list's leading entry have been linked through it.
+    Of any other similar pair, both must share differences from that entry: at least
+    ``(x.differ + y.differ - far * (x.size + y.size)) / 2`` of them. So each entry is posted under its
+    rarest differences only, and the bits tell pairs apart that share fewer.
     """
-    mixed = posts.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
-    left = posts.join(mixed.select("key"), "key", "left_semi")
-    lists = left.groupBy("set_id", "group").agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    own = sets.join(lists.select("set_id"), "set_id", "left_semi")
-    common = (own.select("set_id", F.explode("shingles").alias("s")).groupBy("s")
-              .agg(F.min("set_id").alias("set_id"), F.count("*").alias("n")).filter("n = 1")
-              .groupBy("set_id").agg(F.count("*").alias("alone")))
-    sizes = own.select("set_id", F.size("shingles").alias("size")).join(common, "set_id", "left").select(
-        "set_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
-    able = F.col("common") * 100 >= F.col("size") * percent
-    sides = saved(lists.join(sizes.filter(able), "set_id").join(_fine_bits(own), "set_id"), "open")
-    one, two = (sides.select(F.explode("keys").alias("key"), F.struct(*sides.columns).alias(n)) for n in ("x", "y"))
-    differ = reduce(add, [F.bit_count(F.get("x.bits", F.lit(i)).bitwiseXOR(F.get("y.bits", F.lit(i))))
-                          for i in range(FINE_BITS // 64)])
-    both = F.least("x.common", "y.common")
-    possible = both * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
-    # A pair with several lists in common is compared in the first of them.
-    here = F.element_at(F.array_intersect("x.keys", "y.keys"), 1) == F.col("key")
-    return one.join(two, "key").filter("x.group < y.group").filter(possible).filter(
-        differ <= FINE_BITS - FINE_MATCHES).filter(here).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+    far = (100 - percent) / (100 + percent)
+    sized = found.withColumn("n", F.size("differ"))
+    posts = found.select("top", "set_id", F.explode("differ").alias("s"))
+    often = posts.groupBy("top", "s").agg(F.count("*").alias("often")).filter("often > 1")
+    rare = posts.join(often, ["top", "s"]).groupBy("top", "set_id").agg(
+        F.sort_array(F.collect_list(F.struct("often", "s"))).alias("k"))
+    least = F.when(F.col("near"), F.floor(F.col("n") * (1 - far) / 2) + 1).otherwise(
+        F.greatest(F.lit(1), F.ceil(F.col("n") - F.col("size") * (100 - percent) / percent - 1e-6)))
+    # Differences that no other entry has come first among the rarest.
+    first = F.greatest(F.lit(0), F.size("k") - least + 1).cast("int")
+    sides = saved(sized.join(rare, ["top", "set_id"]).select(
+        "top", "set_id", "group", "size", "near", "n", "bits", F.slice("k.s", F.lit(1), first).alias("s")), "open")
+    one, two = (sides.select("top", F.explode("s").alias("s"), F.struct("set_id", "group", "size", "near", "n", "bits").alias(name))
+                for name in ("x", "y"))
+    total = F.col("x.n") + F.col("y.n")
+    shared = (total - far * (F.col("x.size") + F.col("y.size"))) / 2
+    alike = (1 + shared / (total - shared)) / 2
+    differ = F.aggregate(F.zip_with("x.bits", "y.bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    possible = (shared <= F.least("x.n", "y.n")) & (
+        differ <= FINE_BITS * (1 - alike) + FINE_SPREAD * F.sqrt(FINE_BITS * alike * (1 - alike)))
+    return (one.filter("NOT x.near").join(two, ["top", "s"]).filter("x.group <> y.group AND (y.near OR x.set_id < y.set_id)")
+            .filter(possible).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -208,12 +231,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     posts = saved(_post(entries), "posts")
     wanted = entries.join(posts.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id")
     sets = saved(_full_sets(docs, wanted, words), "sets")
-    links = None
-    for turn in range(LEADER_TURNS):
-        found = _confirmed(_leader_pairs(_groups(posts, links), turn), sets, percent)
-        links = saved(found if links is None else links.union(found), "near-links")
-    rest = _confirmed(saved(_open_pairs(saved(_groups(posts, links), "groups"), sets, percent), "open-pairs"), sets, percent)
-    groups = connected(links.union(rest)).select(F.col("node").alias("set_id"), "component")
+    links, joined, turn = None, True, 0
+    while joined:
+        pairs = saved(_leader_pairs(_groups(posts, links), turn), "leader-pairs")
+        found = saved(_confirmed(pairs, sets, percent), "near-links")
+        links, turn = found if links is None else links.union(found), turn + 1
+        joined = found.count() * LEADER_YIELD > pairs.count()
+    apart = saved(_differences(_groups(posts, links), sets, percent), "differences")
+    near = apart.filter("near").select(F.col("set_id").alias("a"), F.col("top").alias("b"))
+    rest = _confirmed(saved(_open_pairs(apart, percent), "open-pairs"), sets, percent)
+    groups = connected(links.union(near).union(rest)).select(F.col("node").alias("set_id"), "component")
     first = entries.select("set_id", "place").join(groups, "set_id").groupBy("component").agg(
         F.min("place").alias("lead"))
     ids = groups.join(first, "component").select("set_id", "lead")
