@@ -13,4 +13,7 @@ Each module holds one operator with a general interface, plus a job of
 - ``language``: language identification
 - ``neighbours``: approximate nearest neighbours
 - ``line_dedup``: repeated and nearly repeated lines
+- ``set_join``: groups of documents with similar sets of shingles
+- ``search``: ranked lexical search for many queries at once
+- ``prefix_trie``: beginnings that conversations share
 """

@@ -66,10 +66,13 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_places(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and the number of words before each text."""
+def word_places(data: np.ndarray, ends: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and the number of words before each text.
+
+    ``between`` tells of each byte value whether it separates words.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_SPACE[data]
+    inside[:-1] = ~between[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     cuts = ends[:-1][ends[:-1] < len(data)]
@@ -80,11 +83,12 @@ def word_places(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, np.flatnonzero(closes), np.searchsorted(starts, ends)
 
 
-def text_words(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_words(batch: pa.RecordBatch, text: str = "text",
+               between: np.ndarray = _SPACE) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of a batch with their lower-cased words' hashes and each text's place in them."""
     for part in slices(batch, text, 2 << 20):
         data, ends = text_bytes(part.column(text))
-        starts, stops, places = word_places(data, ends)
+        starts, stops, places = word_places(data, ends, between)
         yield part, RunningHash(lower_ascii(data))(starts, stops), places
 
 
