@@ -7,6 +7,7 @@ exactly, and those copies count once.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -213,3 +214,42 @@ def round_trip_counts(distinct_trips: DataFrame, rebuilt: DataFrame) -> DataFram
         "distinct_trips", "fact_rows", (F.col("fact_rows") - F.col("only_in_fact")).alias("matched"),
         "only_in_fact", "only_in_trips",
     )
+
+
+def pickup_spots(trips: DataFrame, spot: int = 100) -> DataFrame:
+    """``x, y, n``: trips per square of ``spot`` millionths of a degree; trips without a real location are left out."""
+    place = lambda c: F.floor(F.round(F.col(c) * 1_000_000).cast("bigint") / spot)
+    real = [F.abs(c) < float("inf") for c in ("pickup_longitude", "pickup_latitude")]
+    return trips.where(real[0] & real[1]).groupBy(place("pickup_longitude").alias("x"), place("pickup_latitude").alias("y")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def match_voids(trips: DataFrame, same: tuple[str, ...] = ("VendorID", "pickup_longitude", "pickup_latitude"),
+                amount: str = "fare_amount", at: str = "tpep_pickup_datetime") -> DataFrame:
+    """One row per void (negative ``amount``): ``same``, ``amount``, ``voided_at``, ``cancelled_pickup``.
+
+    A void cancels the latest trip not after it that agrees in ``same`` (NULL equals NULL), has the
+    opposite amount and is not cancelled yet. So trips and voids match like opening and
+    closing brackets. The number of trips still open tells at which level a trip or void is,
+    and at each level they take turns: a void cancels the trip before it there.
+
+    Only groups that hold a void are sorted, with their times alone.
+    """
+    is_void = F.col(amount) < 0
+    keyed = trips.where(F.col(amount).isNotNull() & ~F.isnan(amount)).select(
+        *same, F.abs(amount).alias("_amount"), F.col(at).alias("_at"), is_void.alias("_void"))
+    group = [*same, "_amount"]
+    voided = keyed.where("_void").select(*[F.col(c).alias(f"_v{i}") for i, c in enumerate(group)]).distinct()
+    events = keyed.join(voided, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_v{i}")) for i, c in enumerate(group)]), "left_semi")
+    in_time = Window.partitionBy(*group).orderBy("_at", "_void", "_row")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The row number only fixes one order among equal times for all steps below.
+    counted = events.withColumn("_row", F.monotonically_increasing_id()).withColumn(
+        "_sum", F.sum(F.when(F.col("_void"), -1).otherwise(1)).over(so_far))
+    lost = counted.withColumn("_lost", F.greatest(F.lit(0), -F.min("_sum").over(so_far)))
+    open_trips = F.col("_sum") + F.col("_lost")
+    levels = lost.withColumn("_alone", F.col("_void") & (F.col("_lost") > F.coalesce(F.lag("_lost").over(in_time), F.lit(0)))).withColumn(
+        "_level", F.when(F.col("_alone"), F.lit(0)).otherwise(open_trips + F.col("_void").cast("int")))
+    before = F.lag("_at").over(Window.partitionBy(*group, "_level").orderBy("_at", "_void", "_row"))
+    return levels.withColumn("_cancelled", F.when(~F.col("_alone"), before)).where("_void").select(
+        *same, (-F.col("_amount")).alias(amount), F.col("_at").alias("voided_at"), F.col("_cancelled").alias("cancelled_pickup"))

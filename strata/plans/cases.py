@@ -21,6 +21,7 @@ from strata.functions.dates import (
     with_test_dates,
 )
 from strata.operators import reconcile as R
+from strata.operators.asof import latest_known
 from strata.session import run_concurrently, run_folder, unique_name
 from strata.sources import catalog as C
 from strata.sources.files import convert_format, read_table
@@ -391,7 +392,9 @@ def overwrite_changed_partitions(spark: SparkSession, root: str, cutoff: str = "
     second = rows.join(late_states, "state", "left_semi")
     C.overwrite_partitions(first, path, ["state"])
     C.overwrite_partitions(second, path, ["state"])
-    return spark.read.schema(WAREHOUSE_CASES).parquet(path).select(*WAREHOUSE_CASES.fieldNames())
+    # An empty state comes back from its partition as NULL.
+    stored = spark.read.schema(WAREHOUSE_CASES).parquet(path).withColumn("state", F.coalesce("state", F.lit("")))
+    return stored.select(*WAREHOUSE_CASES.fieldNames())
 
 
 OVERWRITE_CHANGED_PARTITIONS_SQL = _DUCK_WAREHOUSE + """,
@@ -590,6 +593,29 @@ SELECT seq, dates, CASE WHEN k.state IS NULL AND best IS NOT NULL THEN best ELSE
 FROM tests t LEFT JOIN k ON k.state = t.state LEFT JOIN b ON b.f = lower(trim(t.state, ' '))
 """
 
+
+def latest_tests_per_case_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's case days with the most recent test figures known by then.
+
+    ``days_old`` tells how old these figures are; states are matched after repair.
+    """
+    tests = with_test_dates(R.repair_states(_tests(spark, root), _cases(spark, root))).select(
+        "state", "test_date", "seq", "total_samples", "negative", "positive")
+    days = upsert_case_days(spark, root).drop("sno")
+    known = latest_known(days, tests, ["state"], "case_date", "test_date", "seq")
+    return known.select(*days.columns, "test_date", F.date_diff("case_date", "test_date").alias("days_old"),
+                        "total_samples", "negative", "positive")
+
+
+LATEST_TESTS_PER_CASE_DAY_SQL = f"""
+WITH r AS ({REPAIR_TEST_STATES_SQL}), d AS ({UPSERT_CASE_DAYS_SQL}),
+t AS (SELECT *, {_DUCK_MONTH_FIRST.format(s="dates")} AS test_date FROM r),
+f AS (SELECT * FROM t WHERE test_date IS NOT NULL QUALIFY row_number() OVER (PARTITION BY state, test_date ORDER BY seq DESC) = 1)
+SELECT d.state, case_date, cured, deaths, confirmed, test_date, (case_date - test_date)::INT AS days_old,
+       total_samples, negative, positive
+FROM d ASOF LEFT JOIN f ON d.state = f.state AND d.case_date >= f.test_date
+"""
+
 #: The latest case and test figures of each state and month; NULL where a table has none.
 MONTHLY_REPORT = """
 WITH c AS (SELECT state, trunc(case_date, 'MM') AS month, max_by(struct(confirmed, deaths), struct(case_date, sno)) AS v

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import schemas
 from strata.functions.calendar import truncate_to_date
-from strata.functions.labels import PAYMENT_TYPE_LABELS, RATE_CODE_LABELS
+from strata.functions.labels import PAYMENT_TYPE_LABELS, RATE_CODE_LABELS, decode_labels
 from strata.operators import star as S
 from strata.operators import trips as TR
+from strata.operators.zones import busiest_nearby
 from strata.session import run_concurrently, run_folder
 from strata.sources.catalog import overwrite_partitions
 from strata.sources.files import read_csv_typed, read_table
@@ -181,6 +182,57 @@ def growing_star_trips(spark: SparkSession, out: str) -> DataFrame:
     return rows.select("trip_id", "load_no", *ids, *TRIP_COLUMNS)
 
 
+#: Labels of rate codes in a growing star: from when on a code has a label, NULL for ever.
+LABELS = T.StructType([schemas.TRIPS["RatecodeID"], T.StructField("holds_from", T.TimestampNTZType()),
+                       T.StructField("label", T.StringType())])
+
+
+def _labels(spark: SparkSession, out: str) -> DataFrame:
+    schema = T.StructType([*LABELS.fields, T.StructField("change_no", T.IntegerType())])
+    return spark.read.schema(schema).parquet(f"{out}/rate_code_labels")
+
+
+def create_rate_labels(spark: SparkSession, out: str) -> None:
+    """The empty label history of a growing star."""
+    spark.createDataFrame([], LABELS).write.parquet(f"{out}/rate_code_labels/change_no=0")
+
+
+def correct_rate_labels(spark: SparkSession, changes: DataFrame, out: str) -> None:
+    """Store labels of rate codes with the time from which they hold (``LABELS``).
+
+    No member or trip is written, so every id stays. Of two labels of a code with the
+    same start the one stored later holds. What already holds is not stored again.
+    """
+    stored = _labels(spark, out)
+    keys = ["RatecodeID", "holds_from"]
+    held = stored.groupBy(*keys).agg(F.max_by("label", "change_no").alias("label"))
+    new = _unknown(changes.select(*LABELS.fieldNames()).distinct(), held, LABELS.fieldNames())
+    number = stored.agg(F.coalesce(F.max("change_no"), F.lit(0)) + 1).first()[0]
+    if not new.isEmpty():
+        new.write.mode("overwrite").parquet(f"{out}/rate_code_labels/change_no={number}")
+
+
+def label_new_rate_codes(spark: SparkSession, labels: Mapping[int, str], out: str) -> None:
+    """Give rate codes that a load added their first label, which holds from the beginning."""
+    first = _labels(spark, out).where(F.col("holds_from").isNull())
+    codes = _unknown(_stored(spark, out, "rate_code_dim").select("RatecodeID"), first, ["RatecodeID"])
+    correct_rate_labels(spark, codes.select("RatecodeID", F.lit(None).cast("timestamp_ntz").alias("holds_from"),
+                                            decode_labels("RatecodeID", labels).alias("label")), out)
+
+
+def labelled_star_trips(spark: SparkSession, out: str) -> DataFrame:
+    """Every stored trip with its rate code's label at pickup time, and the one with the latest start."""
+    code = Window.partitionBy("RatecodeID")
+    order = code.orderBy(F.col("holds_from").asc_nulls_first())
+    spans = _labels(spark, out).groupBy("RatecodeID", "holds_from").agg(F.max_by("label", "change_no").alias("label_at_pickup")).select(
+        F.col("RatecodeID").alias("_code"), "holds_from", "label_at_pickup", F.lead("holds_from").over(order).alias("_until"),
+        F.last("label_at_pickup").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("label_now"))
+    trips, at = growing_star_trips(spark, out), F.col(PICKUP)
+    holds = (F.col("holds_from").isNull() | (F.col("holds_from") <= at)) & (F.col("_until").isNull() | (at < F.col("_until")))
+    return trips.join(spans, trips["RatecodeID"].eqNullSafe(spans["_code"]) & holds).select(
+        "trip_id", "load_no", "rate_code_id", "label_at_pickup", "label_now", *TRIP_COLUMNS)
+
+
 def extend_trip_star(spark: SparkSession, root: str, first_until: str = "2024-03-25",
                      second_from: str = "2024-03-20") -> DataFrame:
     """Load trips into an empty star, then a later file that overlaps the first."""
@@ -192,6 +244,18 @@ def extend_trip_star(spark: SparkSession, root: str, first_until: str = "2024-03
     return growing_star_trips(spark, out)
 
 
+def match_voided_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Each void entry with the pickup time of the trip that it cancels, NULL if it cancels none."""
+    return TR.match_voids(_distinct(spark, root))
+
+
+def pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup spots grouped around the busiest ones, about 55 metres at a time."""
+    zones = busiest_nearby(TR.pickup_spots(_distinct(spark, root)), (10, 5))
+    return zones.select(F.col("x").alias("spot_x"), F.col("y").alias("spot_y"), F.col("n").alias("trips"),
+                        F.col("n_near").alias("trips_near"), "zone_x", "zone_y")
+
+
 def trip_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """The star schema job over the trip table; returns the fact table."""
     tables = run_trip_star(spark, f"{root}/trips.parquet", run_folder(spark, "trip_star_schema"))
