@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.functions.numbers import format_measures
+from strata.operators import partials as parts
 from strata.operators import prices as P
 from strata.session import run_concurrently, run_folder, shared_root
 from strata.sources.files import read_csv_typed, read_table, write_csv_report
@@ -296,3 +297,41 @@ SELECT symbol, date, close,
        CASE WHEN row_number() OVER w >= 200 THEN avg(close) OVER (w ROWS 199 PRECEDING) END AS ma_200
 FROM d WINDOW w AS (PARTITION BY symbol ORDER BY date)
 """
+
+
+def _figures(quotes: DataFrame) -> DataFrame:
+    return parts.price_partials(quotes, CLOSE_THRESHOLD, HIGH_THRESHOLD)
+
+
+def create_report_store(spark: SparkSession, store: str) -> None:
+    """An empty folder of partial figures, to be filled by :func:`add_quote_file`."""
+    _figures(spark.createDataFrame([], schemas.QUOTES)).write.parquet(f"{store}/file=__HIVE_DEFAULT_PARTITION__")
+
+
+def _stored_figures(spark: SparkSession, store: str) -> DataFrame:
+    schema = _figures(spark.createDataFrame([], schemas.QUOTES)).schema
+    return spark.read.schema(schema.add("file", "string")).parquet(store)
+
+
+def add_quote_file(spark: SparkSession, quotes: DataFrame, name: str, store: str) -> bool:
+    """Add a file of quotes to the stored figures, unless a file of this ``name`` was added before.
+
+    The file is read once. Its figures go to a folder of their own, so a load that failed
+    is simply run again, and the order in which files arrive doesn't matter.
+    """
+    if not _stored_figures(spark, store).where(F.col("file") == name).isEmpty():
+        return False
+    _figures(quotes).write.mode("overwrite").parquet(f"{store}/file={name}")
+    return True
+
+
+def stored_reports(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """The price reports over all files added so far, from their stored figures alone."""
+    figures = _stored_figures(spark, store)
+    close = parts.mean_close().alias("avg_close")
+    return {
+        "price_reports": parts.combined_summary(figures),
+        "yearly_max_high": figures.groupBy("symbol", "year").agg(F.max("max_high").alias("max_high")),
+        "calendar_month_close": figures.groupBy("symbol", "month").agg(close),
+        "year_month_close": figures.groupBy("symbol", "year", "month").agg(close),
+    }
