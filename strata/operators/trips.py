@@ -253,3 +253,27 @@ def match_voids(trips: DataFrame, same: tuple[str, ...] = ("VendorID", "pickup_l
     before = F.lag("_at").over(Window.partitionBy(*group, "_level").orderBy("_at", "_void", "_row"))
     return levels.withColumn("_cancelled", F.when(~F.col("_alone"), before)).where("_void").select(
         *same, (-F.col("_amount")).alias(amount), F.col("_at").alias("voided_at"), F.col("_cancelled").alias("cancelled_pickup"))
+
+
+#: Size of the stored quantile sketches; ranks are off by about a tenth of a percent.
+SKETCH_SIZE = 4096
+
+
+def daily_fare_sketches(trips: DataFrame) -> DataFrame:
+    """``pickup_date, trips, sketch``: one mergeable summary of the fares of each pickup day (NaN left out)."""
+    fare = F.when(~F.isnan("fare_amount"), F.col("fare_amount"))
+    return trips.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(
+        F.count(fare).alias("trips"), F.kll_sketch_agg_double(fare, SKETCH_SIZE).alias("sketch"))
+
+
+def fare_quantiles(sketches: DataFrame, ranges: DataFrame, quantiles: dict[str, float]) -> DataFrame:
+    """``ranges`` (``first_day, last_day``) with ``trips`` and the fare at each of the ``quantiles``.
+
+    Only stored summaries are read. A merged summary is as exact as a single one, so a
+    range of many days has the same error as one day.
+    """
+    days = ranges.select("*", F.explode(F.sequence("first_day", "last_day")).alias("pickup_date"))
+    merged = days.join(sketches.where("trips > 0"), "pickup_date", "left").groupBy("first_day", "last_day").agg(
+        F.coalesce(F.sum("trips"), F.lit(0)).alias("trips"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    at = lambda q: F.when(F.col("trips") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(q)))
+    return merged.select("first_day", "last_day", "trips", *[at(q).alias(name) for name, q in quantiles.items()])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import schemas
@@ -143,3 +143,30 @@ def snapshot_history(snapshots: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("observations"), F.max(F.struct("recorded_at", "fetch_id", *rest)).alias("_b"))
     return found.select("city", "run_ts", "observations",
                         *[F.col(f"_b.{c}").alias(c) for c in OBSERVATION_COLUMNS if c != "city"])
+
+
+def hourly_values(obs: DataFrame, by: str = "city", at: str = "recorded_at", order: str = "fetch_id",
+                  values: Sequence[str] = ("temp_c", "pressure", "humidity", "wind_speed"), longest_gap_hours: int = 48) -> DataFrame:
+    """One row per ``by`` and full ``hour`` that observations can tell the ``values`` of.
+
+    An observation made exactly at the hour gives its own values. Between two successive ones,
+    at most ``longest_gap_hours`` apart, each value lies on the straight line between theirs,
+    and is NULL if one of them is. Of several observations at one time the one with the
+    largest ``order`` counts.
+
+    An observation only needs the one after it, so each gives the hours up to that one.
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    seconds = (F.col(at) - epoch).cast("interval second").cast("decimal(18,6)").cast("double")
+    single = obs.where(F.col(at).isNotNull()).groupBy(by, at).agg(F.max(F.struct(order, *values)).alias("_o")).select(
+        by, seconds.alias("_s"), F.struct(*[F.col(f"_o.{v}").cast("double").alias(v) for v in values]).alias("_o"))
+    after = Window.partitionBy(by).orderBy("_s")
+    pairs = single.withColumns({"_t": F.lead("_s").over(after), "_p": F.lead("_o").over(after)})
+    first, near = F.ceil(F.col("_s") / 3600), F.col("_t") - F.col("_s") <= longest_gap_hours * 3600
+    exact = first * 3600 == F.col("_s")
+    last = F.when(near, F.ceil(F.col("_t") / 3600) - 1).when(exact, first)
+    hours = pairs.where(last >= first).withColumn("_h", F.explode(F.sequence(first, last)))
+    share = (F.col("_h") * 3600 - F.col("_s")) / (F.col("_t") - F.col("_s"))
+    value = lambda v: F.when(F.col("_h") * 3600 == F.col("_s"), F.col(f"_o.{v}")).otherwise(
+        F.col(f"_o.{v}") + (F.col(f"_p.{v}") - F.col(f"_o.{v}")) * share)
+    return hours.select(by, (epoch + F.make_dt_interval(hours=F.col("_h").cast("int"))).alias("hour"), *[value(v).alias(v) for v in values])

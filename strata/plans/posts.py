@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators import posts as PO
+from strata.operators.changes import table_changes
 from strata.session import run_folder
 from strata.sources.files import read_csv_text, read_table, write_csv_report
 
@@ -31,6 +32,12 @@ def post_etl(spark: SparkSession, root: str) -> DataFrame:
     return run_post_etl(spark, _posts(spark, root), run_folder(spark, "post_etl"))
 
 
+def export_changes(spark: SparkSession, before: str, after: str) -> DataFrame:
+    """Posts added, removed or changed between two stored exports of :func:`run_post_etl`."""
+    old, new = (read_csv_text(spark, path, schemas.FLAT_POSTS) for path in (before, after))
+    return table_changes(old, new, ["id"])
+
+
 def flatten_posts(spark: SparkSession, root: str) -> DataFrame:
     """Raw posts as flat rows of author, text, counts and creation time."""
     return PO.flatten_posts(_posts(spark, root))

@@ -256,6 +256,19 @@ def pickup_zones(spark: SparkSession, root: str) -> DataFrame:
                         F.col("n_near").alias("trips_near"), "zone_x", "zone_y")
 
 
+def fare_quantiles_by_day_range(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Median, 90th and 99th percentile fare over the ``days`` up to each pickup date, from stored daily summaries.
+
+    Summaries are partitioned by day, so a day that is loaded again replaces only its own.
+    """
+    path = run_folder(spark, "fare_sketches")
+    overwrite_partitions(TR.daily_fare_sketches(_trips(spark, root)), path, ["pickup_date"])
+    sketches = spark.read.parquet(path)
+    ranges = sketches.where("pickup_date IS NOT NULL").select(
+        F.date_sub("pickup_date", days - 1).alias("first_day"), F.col("pickup_date").alias("last_day"))
+    return TR.fare_quantiles(sketches, ranges, {"p50": 0.5, "p90": 0.9, "p99": 0.99}).drop("first_day")
+
+
 def trip_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """The star schema job over the trip table; returns the fact table."""
     tables = run_trip_star(spark, f"{root}/trips.parquet", run_folder(spark, "trip_star_schema"))

@@ -51,6 +51,11 @@ def weather_etl(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RU
     return run_weather_etl(spark, _payloads(spark, root), run_folder(spark, "weather_etl"), run_ts)
 
 
+def hourly_city_weather(spark: SparkSession, root: str) -> DataFrame:
+    """One value per city and full hour, bridging at most one missed daily fetch."""
+    return W.hourly_values(weather_etl(spark, root))
+
+
 def weather_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     """Per city and daily run, the number of stored observations and the latest one.
 
