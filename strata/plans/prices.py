@@ -14,6 +14,7 @@ from strata import schemas
 from strata.functions.numbers import format_measures
 from strata.operators import partials as parts
 from strata.operators import prices as P
+from strata.operators.comovement import closest_series
 from strata.session import run_concurrently, run_folder, shared_root
 from strata.sources.files import read_csv_typed, read_table, write_csv_report
 
@@ -288,6 +289,13 @@ def price_moving_averages(spark: SparkSession, root: str) -> DataFrame:
     return P.moving_averages(read_table(spark, root, "quotes", schemas.QUOTES))
 
 
+def symbols_moving_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each symbol the five others whose daily returns follow its own most closely."""
+    returns = price_moving_averages(spark, root).where(F.col("return_pct").isNotNull()).select("symbol", "date", "return_pct")
+    found = closest_series(returns, "symbol", "date", "return_pct")
+    return found.select("symbol", "rank", F.col("other").alias("other_symbol"), "r", "days")
+
+
 PRICE_MOVING_AVERAGES_SQL = """
 WITH d AS (SELECT symbol, date, first(close ORDER BY volume DESC, close DESC) AS close FROM quotes
            WHERE date IS NOT NULL AND isfinite(close) GROUP BY symbol, date)
