@@ -1,13 +1,14 @@
 """Ranked lexical search: the best documents for each of many queries at once.
 
-Documents are first folded into sketches. A term hashes to one of ``SPOTS`` coordinates, and a
-coordinate keeps the most occurrences that any of its terms has. A term's impact grows with its
-occurrences, so the sketch gives an upper bound of a document's score for any query, without
-its text. A sketch depends on its own document only: it stays right as others are added.
-
-All queries are looked up in a sketch together. The documents with the highest bounds are
-scored exactly, which gives each query a score that its last result must reach. Documents
-whose bound is lower for all queries are done; the others are scored exactly.
+Texts are read once, into an index with one row per document: its terms as hashes, and a
+sketch of them. A term hashes to one of ``SPOTS`` coordinates, and a coordinate keeps the most
+occurrences that any of its terms has. A term's impact grows with its occurrences, so
+the sketch gives an upper bound of the document's score for any query. A row depends on
+its own document only: it stays right as others are added.
+
+All queries are looked up in a sketch together. Each task scores the documents with the
+highest bounds first, which gives each query a score that a result must reach, and then only
+those others whose bound reaches it. What the tasks keep is ranked once more.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from strata.llm.workers import ship_package
 SPOTS, MOST = 1 << 16, 255
 #: Queries that are looked up together, and documents whose bounds are held at once.
 QUERIES, ROWS = 2_000, 1_000
+#: Stands for a missing doc_id, which comes before all others.
+NO_ID = -2**63
 #: Share of a document's length, in percent, by which its impacts are lowered.
 LENGTH_SHARE = 50
 
@@ -42,24 +45,26 @@ def _text_terms(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[tu
         yield part, [np.unique(hashes[a:b], return_counts=True) for a, b in pairwise(places)]
 
 
-def build_sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_id, n_terms, spots, counts`` of each text with a term; the last two are packed numbers."""
+def build_index(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_terms, terms, counts, spots, most`` of each text with a term.
+
+    The last four are packed numbers: distinct terms with their occurrences, and the sketch.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in _text_terms(batch):
-                spots, counts = [], []
+                rows = []
                 for terms, often in texts:
-                    found, first = np.unique((terms >> np.uint64(48)).astype(np.uint16), return_index=True)
-                    spots.append(found.tobytes())
-                    counts.append(np.minimum(np.maximum.reduceat(often, first), MOST).astype(np.uint8).tobytes() if len(found) else b"")
+                    spots, first = np.unique((terms >> np.uint64(48)).astype(np.uint16), return_index=True)
+                    most = np.minimum(np.maximum.reduceat(often, first), MOST) if len(first) else first
+                    rows.append((terms.tobytes(), often.astype(np.uint32).tobytes(), spots.tobytes(), most.astype(np.uint8).tobytes()))
                 sizes = pa.array([int(often.sum()) for _, often in texts], pa.int64())
-                yield pa.RecordBatch.from_arrays([*part.select(["doc_id", "text_id"]).columns, sizes, pa.array(spots, pa.binary()),
-                                                  pa.array(counts, pa.binary())],
-                                                 names=["doc_id", "text_id", "n_terms", "spots", "counts"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), sizes, *(pa.array(c, pa.binary()) for c in zip(*rows))],
+                                                 names=["doc_id", "n_terms", "terms", "counts", "spots", "most"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text").mapInArrow(
-        run, "doc_id long, text_id long, n_terms long, spots binary, counts binary").filter("n_terms > 0")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_terms long, terms binary, counts binary, spots binary, most binary").filter("n_terms > 0")
 
 
 class Queries:
@@ -99,90 +104,83 @@ class Queries:
         return known, at[known]
 
 
-def _holding(docs: DataFrame, queries: Queries) -> dict[int, int]:
+def _holding(index: DataFrame, queries: Queries) -> dict[int, int]:
     """In how many documents each of the queries' terms occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(len(queries.terms), np.int64)
         for batch in batches:
-            for _, texts in _text_terms(batch):
-                for terms, _ in texts:
-                    held[queries.places(terms)[1]] += 1
+            for terms in batch.column("terms").to_pylist():
+                held[queries.places(np.frombuffer(terms, np.uint64))[1]] += 1
         seen = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(held[seen])], names=["term", "n"])
 
-    counts = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counts = index.select("terms").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     return {r.term: r.n for r in counts.collect()}
 
 
-def _bounds(queries: Queries, batch: pa.RecordBatch) -> np.ndarray:
-    """An upper bound of the score of each sketch (rows) for each query (columns)."""
-    found, sketch = np.zeros((batch.num_rows, len(queries.keys)), np.int64), np.zeros(SPOTS, np.int64)
-    for i, (n, spots, counts) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("n_terms", "spots", "counts")))):
-        spots, often = np.frombuffer(spots, np.uint16), np.frombuffer(counts, np.uint8).astype(np.int64)
-        sketch[spots] = np.where(often == MOST, 1_000_000, queries.impacts(often, n))
+def _bounds(queries: Queries, rows: pa.RecordBatch) -> np.ndarray:
+    """An upper bound of the score of each document (rows) for each query (columns)."""
+    found, sketch = np.zeros((rows.num_rows, len(queries.keys)), np.int64), np.zeros(SPOTS, np.int64)
+    for i, (n, spots, most) in enumerate(zip(*(rows.column(c).to_pylist() for c in ("n_terms", "spots", "most")))):
+        spots, most = np.frombuffer(spots, np.uint16), np.frombuffer(most, np.uint8).astype(np.int64)
+        sketch[spots] = np.where(most == MOST, 1_000_000, queries.impacts(most, n))
         found[i] = queries.sums(sketch[queries.spots])
         sketch[spots] = 0
     return found
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS):
-            yield batch.slice(start, ROWS)
-
-
-def _highest(sketches: DataFrame, queries: Queries, best: int) -> DataFrame:
-    """``doc_id, text_id`` of the documents with the ``best`` highest bounds for some query."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = np.ones(len(queries.keys), np.int64)
-        for batch in _pieces(batches):
-            bounds = _bounds(queries, batch)
-            if len(bounds) >= best:
-                least = np.maximum(least, np.partition(bounds, -best, axis=0)[-best])
-            row, query = np.nonzero(bounds >= least)
-            yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(bounds[row, query]),
-                                              *batch.select(["doc_id", "text_id"]).take(pa.array(row)).columns],
-                                             names=["query", "bound", "doc_id", "text_id"])
-
-    found = sketches.mapInArrow(run, "query long, bound long, doc_id long, text_id long")
-    order = Window.partitionBy("query").orderBy(F.desc("bound"), "doc_id", "text_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best).select("doc_id", "text_id").distinct()
+def _scores(queries: Queries, rows: pa.RecordBatch) -> np.ndarray:
+    """The exact score of each document (rows) for each query (columns)."""
+    found = np.zeros((rows.num_rows, len(queries.keys)), np.int64)
+    for i, (n, terms, counts) in enumerate(zip(*(rows.column(c).to_pylist() for c in ("n_terms", "terms", "counts")))):
+        impacts, (known, at) = np.zeros(len(queries.terms), np.int64), queries.places(np.frombuffer(terms, np.uint64))
+        impacts[at] = queries.impacts(np.frombuffer(counts, np.uint32)[known].astype(np.int64), n)
+        found[i] = queries.sums(impacts)
+    return found
 
 
-def _reaching(sketches: DataFrame, queries: Queries, least: np.ndarray) -> DataFrame:
-    """``doc_id, text_id`` of the documents whose bound reaches ``least`` for some query."""
+class _Best:
+    """The ``best`` results of each query among the documents that one task has scored."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
-            reach = (_bounds(queries, batch) >= least).any(axis=1)
-            yield batch.select(["doc_id", "text_id"]).filter(pa.array(reach))
+    def __init__(self, queries: int, best: int):
+        self.best, self.least = best, np.ones(queries, np.int64)
+        self.query = self.doc = self.score = np.empty(0, np.int64)
 
-    return sketches.mapInArrow(run, "doc_id long, text_id long").distinct()
+    def add(self, docs: np.ndarray, scores: np.ndarray) -> None:
+        row, query = np.nonzero(scores >= self.least)
+        query, doc, score = (np.concatenate(x) for x in (
+            (self.query, query), (self.doc, docs[row]), (self.score, scores[row, query])))
+        order = np.lexsort((doc, -score, query))
+        query, doc, score = query[order], doc[order], score[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        last = rank == self.best - 1
+        self.least[query[last]] = score[last]
+        kept = rank < self.best
+        self.query, self.doc, self.score = query[kept], doc[kept], score[kept]
 
 
-def _scores(docs: DataFrame, chosen: DataFrame, queries: Queries, least: np.ndarray, best: int) -> DataFrame:
-    """``query, rank, doc_id, score``: the ``best`` of the chosen documents by exact score, of ``least`` or more."""
+def _ranked(index: DataFrame, queries: Queries, best: int) -> DataFrame:
+    """``query, rank, doc_id, score`` of the ``best`` documents of each query."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _Best(len(queries.keys), best)
         for batch in batches:
-            for part, texts in _text_terms(batch):
-                found = np.zeros((len(texts), len(queries.keys)), np.int64)
-                for i, (terms, often) in enumerate(texts):
-                    impacts, (known, at) = np.zeros(len(queries.terms), np.int64), queries.places(terms)
-                    impacts[at] = queries.impacts(often[known], int(often.sum()))
-                    found[i] = queries.sums(impacts)
-                row, query = np.nonzero(found >= least)
-                yield pa.RecordBatch.from_arrays([pa.array(query), part.column("doc_id").take(pa.array(row)), pa.array(found[row, query])],
-                                                 names=["query", "doc_id", "score"])
-
-    ids = chosen.select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").filter("text IS NOT NULL").join(
-        ids, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text")), "left_semi")
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                docs = rows.column("doc_id").fill_null(NO_ID).to_numpy()
+                bounds = _bounds(queries, rows)
+                top = np.partition(bounds, -best, axis=0)[-best] if len(bounds) > best else 0
+                first = (bounds >= np.maximum(top, found.least)).any(axis=1)
+                found.add(docs[first], _scores(queries, rows.filter(pa.array(first))))
+                rest = ~first & (bounds >= found.least).any(axis=1)
+                found.add(docs[rest], _scores(queries, rows.filter(pa.array(rest))))
+        yield pa.RecordBatch.from_arrays([pa.array(found.query), pa.array(found.doc, mask=found.doc == NO_ID), pa.array(found.score)],
+                                         names=["query", "doc_id", "score"])
+
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
-    return texts.mapInArrow(run, "query long, doc_id long, score long").withColumn(
-        "rank", F.row_number().over(order)).filter(F.col("rank") <= best).select("query", "rank", "doc_id", "score")
+    return index.mapInArrow(run, "query long, doc_id long, score long").withColumn(
+        "rank", F.row_number().over(order)).filter(F.col("rank") <= best)
 
 
 def rank_documents(docs: DataFrame, items: DataFrame, best: int = 50) -> DataFrame:
@@ -201,21 +199,17 @@ def rank_documents(docs: DataFrame, items: DataFrame, best: int = 50) -> DataFra
     ship_package(spark)
     asked = items.groupBy("item_id").agg(F.array_join(F.collect_list("text"), "\n").alias("text")).orderBy("item_id").toArrow()
     schema = f"item_id {items.schema['item_id'].dataType.simpleString()}, rank int, doc_id long, score long"
-    sketches = saved(build_sketches(docs), "search-sketches")
-    documents, terms = sketches.agg(F.count("*"), F.sum("n_terms")).first()
+    index = saved(build_index(docs), "search-index")
+    documents, terms = index.agg(F.count("*"), F.sum("n_terms")).first()
     results = spark.createDataFrame([], schema)
     for start in range(0, asked.num_rows if documents else 0, QUERIES):
         queries = Queries(asked.slice(start, QUERIES).combine_chunks().to_batches()[0])
         if not queries.keys:
             continue
-        queries.weigh(_holding(docs, queries), documents, terms)
-        least = np.ones(len(queries.keys), np.int64)
-        first = _scores(docs, saved(_highest(sketches, queries, best), "highest-bounds"), queries, least, best)
-        for row in first.filter(F.col("rank") == best).collect():
-            least[row["query"]] = row["score"]
-        found = _scores(docs, saved(_reaching(sketches, queries, least), "reaching-bounds"), queries, least, best)
+        queries.weigh(_holding(index, queries), documents, terms)
         keys = spark.createDataFrame(list(enumerate(queries.keys)), f"query long, item_id {items.schema['item_id'].dataType.simpleString()}")
-        results = results.union(found.join(F.broadcast(keys), "query").select("item_id", F.col("rank").cast("int"), "doc_id", "score"))
+        results = results.union(_ranked(index, queries, best).join(F.broadcast(keys), "query").select(
+            "item_id", F.col("rank").cast("int"), "doc_id", "score"))
     return results
 
 
