@@ -266,7 +266,7 @@ def daily_fare_sketches(trips: DataFrame) -> DataFrame:
         F.count(fare).alias("trips"), F.kll_sketch_agg_double(fare, SKETCH_SIZE).alias("sketch"))
 
 
-def fare_quantiles(sketches: DataFrame, ranges: DataFrame, quantiles: dict[str, float]) -> DataFrame:
+def fares_over_ranges(sketches: DataFrame, ranges: DataFrame, quantiles: dict[str, float]) -> DataFrame:
     """``ranges`` (``first_day, last_day``) with ``trips`` and the fare at each of the ``quantiles``.
 
     Only stored summaries are read. A merged summary is as exact as a single one, so a

@@ -266,7 +266,7 @@ def fare_quantiles_by_day_range(spark: SparkSession, root: str, days: int = 7) -
     sketches = spark.read.parquet(path)
     ranges = sketches.where("pickup_date IS NOT NULL").select(
         F.date_sub("pickup_date", days - 1).alias("first_day"), F.col("pickup_date").alias("last_day"))
-    return TR.fare_quantiles(sketches, ranges, {"p50": 0.5, "p90": 0.9, "p99": 0.99}).drop("first_day")
+    return TR.fares_over_ranges(sketches, ranges, {"p50": 0.5, "p90": 0.9, "p99": 0.99}).drop("first_day")
 
 
 def trip_star_schema(spark: SparkSession, root: str) -> DataFrame:
