@@ -32,6 +32,8 @@ COPY_RATIO, COPIES = 1.1, 4
 READ_RATIO, READS = 1.5, 48
 #: Rows of one side that a task compares at once.
 BLOCK = 4_096
+#: Pairs whose exact cosine is taken at once.
+PAIRS = 50_000
 
 
 class CentroidGraph:
@@ -161,12 +163,13 @@ def _compared(posts: DataFrame, asked: DataFrame, k: int) -> DataFrame:
                 rough = asked_unit[start:start + 512] @ unit.T
                 rough[own[start:start + 512, None] == ids] = -np.inf
                 keep = min(len(ids), 4 * k + 4)
-                near = np.argpartition(-rough, keep - 1, axis=1)[:, :keep]
-                row = np.repeat(np.arange(start, start + len(rough)), keep)
-                at = near.ravel()
+                # Rough scores are off by rounding, so all that close to the last one kept go on: it may tie with them.
+                least = np.partition(rough, -keep, axis=1)[:, -keep]
+                row, at = np.nonzero(rough >= least[:, None] - 1e-6)
+                row += start
                 other = own[row] != ids[at]
                 row, at = row[other], at[other]
-                score = cosine(q[row], v[at])
+                score = np.concatenate([np.empty(0), *(cosine(q[row[i:i + PAIRS]], v[at[i:i + PAIRS]]) for i in range(0, len(row), PAIRS))])
                 order = np.lexsort((ids[at], -score, row))
                 row, at, score = row[order], at[order], score[order]
                 place = np.arange(len(row)) - np.searchsorted(row, row)
