@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.tables import saved
 from strata.session import run_folder
 
 #: Words are runs of anything but ASCII white space.
@@ -63,6 +64,9 @@ def mix_thresholds(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share
     document is taken ``whole`` times, and once more if its point is below ``cut``.
     The document at the boundary is taken if that brings the source nearer to its
     target, so a source misses its target by half a document at most.
+
+    Cuts are kept in files, whose size Spark knows: as long as the sources are few
+    enough, joins with them leave the documents where they are.
     """
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, max_epochs)
@@ -71,9 +75,10 @@ def mix_thresholds(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share
         "*",
         (F.col("target") - F.col("whole") * F.col("source_size")).alias("need"),
         F.lit(0).cast("long").alias("cut"),
-    ).withColumn("open", F.col("need") > 0).checkpoint()
+    ).withColumn("open", F.col("need") > 0)
+    cuts = saved(cuts, "mix-cuts")
     for bits in range(HASH_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
-        cuts = _refine(sized, cuts, bits).checkpoint()
+        cuts = saved(_refine(sized, cuts, bits), "mix-cuts")
         if not cuts.filter("open").take(1):
             break
     return cuts.select("source", "source_size", "target", "whole", "cut")
@@ -116,9 +121,13 @@ def _refine(sized: DataFrame, cuts: DataFrame, bits: int) -> DataFrame:
 
 
 def with_points(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``size`` (words) and ``point`` (a fixed hash in 0 to 2**60 - 1)."""
+    """Add ``size`` (words) and ``point`` (a fixed hash in 0 to 2**60 - 1).
+
+    The hash is that of key and size, and of the text too where the key is NULL.
+    """
     sized = docs.withColumn("size", word_count(F.col(text)))
-    return sized.withColumn("point", F.shiftrightunsigned(F.xxhash64(key, "size"), 64 - HASH_BITS))
+    unnamed = F.when(F.col(key).isNull(), F.col(text))
+    return sized.withColumn("point", F.shiftrightunsigned(F.xxhash64(key, "size", unnamed), 64 - HASH_BITS))
 
 
 def take_mix(sized: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -137,8 +146,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
 
     Needs ``doc_id``, ``text`` and ``source``; other columns pass through. NULL
     sources form one source of their own. NULL and empty texts have size 0 and
-    follow the same thresholds. Rows that repeat a doc_id share their hash, so the
-    mix takes all of them or none. An empty table gives an empty mix.
+    follow the same thresholds. Rows that repeat a doc_id and have the same size share
+    their hash, so the mix takes all of them or none; those without a doc_id do so if
+    their texts are equal. An empty table gives an empty mix.
     """
     spark = docs.sparkSession
     columns = docs.columns
