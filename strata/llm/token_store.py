@@ -32,6 +32,10 @@ from strata.session import run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+#: The stored key of rows without a doc_id.
+NO_KEY = -2**63
+#: Ids that one task reads back, if keys are asked for evenly.
+TASK_IDS = 16_000_000
 #: Entries of a worker's chunk table.
 CHUNKS = 1_000_000
 #: How byte-level vocabularies write a space.
@@ -148,11 +152,18 @@ def _codec(tokenizer: bytes) -> ByteCodec:
     return ByteCodec(tokenizer)
 
 
-def _place(folder: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a folder given as a path or a URI."""
-    if "://" in folder:
-        return fs.FileSystem.from_uri(folder)
-    return fs.LocalFileSystem(), folder.removeprefix("file:")
+def _address(spark: SparkSession, folder: str) -> str:
+    """A folder with its file system: for a plain path, the one that Spark uses by default."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def _place(address: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of an address, for use in a task."""
+    scheme, path = address.split(":", 1)
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + path.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{path}")
 
 
 def _pack_index(keys: np.ndarray, ends: np.ndarray) -> bytes:
@@ -175,20 +186,22 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None,
     """Encode ``text`` by ascending ``doc_id`` into a new store; returns its manifest.
 
     NULL and empty texts hold the end id alone. Rows that repeat a doc_id are all
-    stored, next to each other. Rows without a doc_id have no key and raise an error.
-    An empty table gives a store without shards. Ranges of keys go to tasks, each of
-    which writes its shard as a stream, so no task holds more than one text and the
-    keys of its shard.
+    stored, next to each other, over several shards if they are many. Rows without a
+    doc_id come first and are found by a NULL key; their stored key is the smallest
+    long, so a doc_id of that value counts as NULL. An empty table gives a store
+    without shards. Ranges of keys go to tasks, each of which writes its shard as a
+    stream, so no task holds more than one text and the keys of its shard.
     """
     spark = docs.sparkSession
+    address = _address(spark, folder)
     ship_package(spark)
     shared = spark.sparkContext.broadcast(read_model(tokenizer_dir, tokenizer))
-    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("doc_id is NULL")).cast("long"))
-                        .alias("doc_id"), F.col("text").cast("string").alias("text"))
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_KEY)).alias("doc_id"),
+                        F.col("text").cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, out = _codec(shared.value), None
-        place, path = _place(folder)
+        place, path = _place(address)
         shard = f"shard-{uuid.uuid4().hex}"
         end = np.array([end_id], codec.table.dtype).tobytes()
         keys, ends, at = [], [], 0
@@ -215,7 +228,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None,
     names = [c.split()[0] for c in MANIFEST.split(", ")]
     kinds = [pa.string(), pa.int32(), *[pa.int64()] * 4]
     schema = pa.schema(list(zip(names, kinds)))
-    ranged = keyed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ranged = keyed.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")
     ranged.mapInArrow(run, MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
@@ -225,28 +238,33 @@ def read_tokens(keys: DataFrame, folder: str) -> DataFrame:
 
     Returns ``doc_id, start, ids`` for each stored row of a key: the ids of all rows
     before it in the store, and its own ids with the end id, as little-endian unsigned
-    32-bit integers. Keys that the store lacks give no row.
+    32-bit integers. A NULL key finds the rows stored without one. Keys that the store
+    lacks give no row, and repeated keys repeat their rows.
     """
     spark = keys.sparkSession
+    address = _address(spark, folder)
     ship_package(spark)
     order = Window.orderBy("first_key", "last_key", "shard")
     shards = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").withColumn(
         "base", F.sum("n_ids").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n_ids"))
     listed = shards.orderBy("first_key", "last_key", "shard").toPandas()
     shared = spark.sparkContext.broadcast(listed)
+    # Keys take little room, the ids behind them much: the number of tasks follows the ids.
+    tasks = max(spark.sparkContext.defaultParallelism, int(listed["n_ids"].sum()) // TASK_IDS)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last = (shared.value[c].to_numpy(np.int64) for c in ("first_key", "last_key"))
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            shard = np.searchsorted(last, ids)
-            held = shard < len(last)
-            held[held] = first[shard[held]] <= ids[held]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[held]), pa.array(shard[held].astype(np.int64))],
-                                             names=["doc_id", "shard"])
+            low, high = np.searchsorted(last, ids), np.searchsorted(first, ids, side="right")
+            count = np.maximum(high - low, 0)  # a key's rows may lie in several shards
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(ids, count)), pa.array((np.repeat(low, count) + nth).astype(np.int64))],
+                names=["doc_id", "shard"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, path = _place(folder)
+        place, path = _place(address)
         opened, current = None, None
         for batch in batches:
             ids, shard = (batch.column(i).to_numpy() for i in (0, 1))
@@ -259,10 +277,11 @@ def read_tokens(keys: DataFrame, folder: str) -> DataFrame:
                     opened = place.open_input_file(f"{path}/{row['shard']}.ids")
                 yield from _fetch(ids[shard == number], index, opened, int(row["width"]), int(row["base"]))
 
-    wanted = keys.select(F.col("doc_id").cast("long")).filter("doc_id IS NOT NULL")
+    wanted = keys.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_KEY)).alias("doc_id"))
     located = wanted.mapInArrow(locate, "doc_id long, shard long")
-    return (located.hint("rebalance", "shard").sortWithinPartitions("shard", "doc_id")
-            .mapInArrow(fetch, "doc_id long, start long, ids binary"))
+    found = (located.repartitionByRange(tasks, "shard", "doc_id").sortWithinPartitions("shard", "doc_id")
+             .mapInArrow(fetch, "doc_id long, start long, ids binary"))
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_KEY)))
 
 
 def _fetch(keys: np.ndarray, index: dict, payload, width: int, base: int) -> Iterator[pa.RecordBatch]:
