@@ -213,7 +213,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only ``text`` is looked at. A NULL text and one without a letter give ``und`` with
     score 0, as does every text when the model knows no language. All words of a text
-    count, whatever its length.
+    count, whatever its length. Repeated rows each get the same answer, and an empty table
+    gives an empty result. A column named _letters is dropped.
     """
     import pickle
 

@@ -195,7 +195,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     or hold NULL or non-finite components take no part, nor do those whose length is not
     the most common one. Of equal vectors only the ``k + 1`` smallest ids can be an
     answer, so the index keeps those and a vector repeated many times makes no long list.
-    A query that finds fewer than ``k`` in its lists reads all of them.
+    A query that finds fewer than ``k`` in its lists reads all of them. Without usable
+    vectors or queries the result is empty.
     """
     spark = vectors.sparkSession
     ship_package(spark)

@@ -97,7 +97,8 @@ def encode_pieces(docs: DataFrame, tokenizer_dir: str | None = None, model: str
 
     Needs ``text``; NULL counts as the empty text, which has no ids. All other
     columns pass through, but those named ids or decoded are replaced. Texts are
-    encoded whole, whatever their length, one at a time.
+    encoded whole, whatever their length, one at a time. Repeated rows each keep their
+    row, and an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_model(tokenizer_dir, model))

@@ -321,7 +321,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     with A-Z in lower case, then one end. ``base_score`` adds the log10 frequencies of
     the tokens, with one added to each count. ``score`` is the mixing model's log10
     probability of the text's bytes and end. NULL counts as the empty text. Without
-    training texts all counts are 0 and the model knows nothing.
+    training texts all counts are 0 and the model knows nothing. Repeated rows are each
+    scored, and each count in training. Without ``docs`` the result is empty.
     """
     spark = docs.sparkSession
     ship_package(spark)

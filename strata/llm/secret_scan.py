@@ -107,7 +107,8 @@ def labelled_strings(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
     Random strings are digests of the document ids in base 64. Identifiers are words
     of the texts, joined by underscores, hyphens or capitals, some with a number, as
-    names in code are. Both come from about ``sample`` documents, picked by hash.
+    names in code are. Both come from about ``sample`` documents, picked by hash; a name
+    has up to 12 words, all from the first 400 characters of one text.
     """
     order = F.xxhash64("doc_id")
     one_in = max(1, docs.count() // sample)
@@ -132,7 +133,9 @@ def find_secrets(docs: DataFrame, ratio: list[float] | None = None, text: str =
     Places are code points, the end exclusive. Kinds are assign, access, hex and
     random; a random string that touches a span of another kind is left out. NULL and
     empty texts have no secrets. ``ratio`` is a table from ``train_ratio``; without it
-    one is trained on ``labelled_strings(docs)``, which needs ``doc_id``.
+    one is trained on ``labelled_strings(docs)``, which needs ``doc_id``. Repeated rows
+    are each searched, and an empty table gives an empty result. Other columns pass
+    through, but those named secrets, _base, _assign, _access, _hex or _random do not.
     """
     if ratio is None:
         ratio = train_ratio(labelled_strings(docs))
