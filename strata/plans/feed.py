@@ -20,8 +20,9 @@ MESSAGES = "quote_messages"
 
 
 def message_folder(root: str) -> SF.FeedSource:
-    """The message table's folder as a file feed."""
-    return SF.FeedSource(fmt="parquet", path=root, glob=f"{MESSAGES}.parquet")
+    """The message table, one file or a folder of them, as a file feed."""
+    # A stream takes a plain path for a folder; a pattern, here of the one name, also finds a single file.
+    return SF.FeedSource(fmt="parquet", path=f"{root}/{MESSAGES}[.]parquet")
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:

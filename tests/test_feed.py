@@ -203,3 +203,23 @@ def test_stop_and_resume_lands_every_row_once(spark, data_dir, tmp_path):
         q.stop()
     landed = SF.run_market_feed(spark, source, out_feed, max_per_batch=per_file)
     rows_equal([tuple(r) for r in landed.collect()], expected_rows)
+
+
+# The messages below are made up for the test: one quote day delivered twice, another symbol's, and a broken payload.
+PART_FILES = [[(0, "AA", '{"Symbol": "AA", "Date": "2024-01-02", "High": 9.0, "Low": 8.0, "Close": 8.5, "Volume": 7}'),
+               (1, "BB", '{"Symbol": "BB", "Date": "2024-01-02", "High": 90.0, "Low": 70.0, "Close": 80.0, "Volume": 5}')],
+              [(2, "AA", '{"Symbol": "AA", "Date": "2024-01-02", "High": 9.0, "Low": 8.0, "Close": 8.5, "Volume": 7}'),
+               (3, None, '{"Symbol": ')]]
+FROM_PART_FILES = {
+    "feed_minute_throughput": (["messages", "usable", "distinct_symbols"], [(4, 3, 2)]),
+}
+
+
+@pytest.mark.parametrize("job", FROM_PART_FILES)
+def test_message_table_may_be_a_folder_of_files(spark, tmp_path, job):
+    at = dt.datetime(2024, 1, 3, 9, 30, 5)
+    for part in PART_FILES:
+        rows = spark.createDataFrame([(*m, at) for m in part], schemas.QUOTE_MESSAGES)
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/quote_messages.parquet")
+    columns, want = FROM_PART_FILES[job]
+    rows_equal([tuple(r) for r in getattr(jobs, job)(spark, str(tmp_path)).select(columns).collect()], want)
