@@ -213,6 +213,7 @@ PART_FILES = [[(0, "AA", '{"Symbol": "AA", "Date": "2024-01-02", "High": 9.0, "L
 FROM_PART_FILES = {
     "feed_minute_throughput": (["messages", "usable", "distinct_symbols"], [(4, 3, 2)]),
     "landed_feed_price_summary": (["symbol", "days", "mean_close"], [("AA", 1, 8.5), ("BB", 1, 80.0)]),
+    "market_feed": (["msg_offset", "symbol", "volume"], [(0, "AA", 7), (1, "BB", 5), (2, "AA", 7)]),
 }
 
 
