@@ -215,6 +215,7 @@ FROM_PART_FILES = {
     "landed_feed_price_summary": (["symbol", "days", "mean_close"], [("AA", 1, 8.5), ("BB", 1, 80.0)]),
     "market_feed": (["msg_offset", "symbol", "volume"], [(0, "AA", 7), (1, "BB", 5), (2, "AA", 7)]),
     "stream_dedupe_redelivered": (["msg_offset", "symbol", "high"], [(0, "AA", 9.0), (1, "BB", 90.0)]),
+    "stream_symbol_running_stats": (["symbol", "messages", "first_offset", "last_offset"], [("AA", 2, 0, 2), ("BB", 1, 1, 1)]),
 }
 
 
