@@ -71,6 +71,18 @@ def build_dimensions(trips: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(names, built))
 
 
+def store_dimensions(spark: SparkSession, trips: DataFrame, out: str,
+                     names: Sequence[str] = tuple(DIMENSIONS)) -> dict[str, DataFrame]:
+    """The named dimensions written below ``out`` and read back.
+
+    Stored dimensions have a known size, so joins with the small ones leave the trips in place.
+    """
+    # The dimension writes are independent jobs; they are submitted together.
+    tasks = [(lambda n=n: build_dimension(trips, n).write.mode("overwrite").parquet(f"{out}/{n}")) for n in names]
+    run_concurrently(tasks, max_workers=len(tasks))
+    return {name: spark.read.parquet(f"{out}/{name}") for name in names}
+
+
 def _fact(distinct_trips: DataFrame, dims: dict[str, DataFrame], null_safe: bool,
           with_trip_id: bool) -> DataFrame:
     spec = {}
@@ -99,12 +111,8 @@ def run_trip_star(spark: SparkSession, source: str, out: str, fmt: str = "parque
                              timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
     else:
         raw = spark.read.schema(schemas.TRIPS).format(fmt).load(source)
-    distinct = S.dedupe_rows(raw)
-    # The seven dimension writes are independent jobs; they are submitted together.
-    tasks = [(lambda n=n: build_dimension(raw, n).write.mode("overwrite").parquet(f"{out}/{n}")) for n in names]
-    run_concurrently(tasks, max_workers=len(tasks))
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in names}
-    fact = _fact(distinct, written, null_safe=True, with_trip_id=True)
+    written = store_dimensions(spark, raw, out, names)
+    fact = _fact(S.dedupe_rows(raw), written, null_safe=True, with_trip_id=True)
     fact.write.mode("overwrite").parquet(f"{out}/fact_table")
     written["fact_table"] = spark.read.parquet(f"{out}/fact_table")
     return written
@@ -318,7 +326,8 @@ def dropoff_location_dim(spark: SparkSession, root: str) -> DataFrame:
 def trip_fact_strict_joins(spark: SparkSession, root: str) -> DataFrame:
     """The fact table with plain inner joins: a trip with a NULL key drops out."""
     raw = _trips(spark, root)
-    return _fact(S.dedupe_rows(raw), build_dimensions(raw), null_safe=False, with_trip_id=False)
+    dims = store_dimensions(spark, raw, run_folder(spark, "trip_fact_strict_joins"))
+    return _fact(S.dedupe_rows(raw), dims, null_safe=False, with_trip_id=False)
 
 
 def trip_pickup_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -41,6 +41,16 @@ def test_fact_joins_are_hash_keyed(spark, data_dir):
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
 
 
+def test_joins_with_small_dimensions_leave_the_trips_in_place(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than the trips, more than their codes
+    try:
+        plan = _plan(trips.trip_fact_strict_joins(spark, f"{data_dir}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"Exchange hashpartitioning\((passenger_count|RatecodeID|payment_type)#", plan)
+
+
 def test_price_figures_use_one_aggregation(spark, data_dir):
     from strata.operators.prices import report_figures
     from strata.sources.files import read_table
