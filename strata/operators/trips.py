@@ -198,12 +198,15 @@ def rebuild_trips(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return out.select(*TRIPS.fieldNames())
 
 
-def round_trip_counts(distinct_trips: DataFrame, rebuilt: DataFrame) -> DataFrame:
+def round_trip_counts(trips: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Distinct trips, rebuilt rows, rows in both, and rows found on one side
-    only (compared as multisets, NULL equal to NULL, NaN equal to NaN)."""
-    sides = distinct_trips.select("*", F.lit(1).alias("_trip"), F.lit(0).alias("_fact")).unionByName(
+    only (compared as multisets, NULL equal to NULL, NaN equal to NaN).
+
+    Repeated rows of ``trips`` count once; the comparison groups them anyway, so
+    they need not be removed before."""
+    sides = trips.select("*", F.lit(1).alias("_trip"), F.lit(0).alias("_fact")).unionByName(
         rebuilt.select("*", F.lit(0).alias("_trip"), F.lit(1).alias("_fact")))
-    rows = sides.groupBy(*distinct_trips.columns).agg(F.sum("_trip").alias("t"), F.sum("_fact").alias("f"))
+    rows = sides.groupBy(*trips.columns).agg(F.max("_trip").alias("t"), F.sum("_fact").alias("f"))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
     merged = rows.agg(
         total(F.col("t")).alias("distinct_trips"), total(F.col("f")).alias("fact_rows"),

@@ -538,7 +538,7 @@ def star_round_trip_check(spark: SparkSession, root: str) -> DataFrame:
     dimensions, and count how many match the distinct raw trips."""
     tables = run_trip_star(spark, f"{root}/trips.parquet", run_folder(spark, "star_round_trip_check"))
     rebuilt = TR.rebuild_trips(tables["fact_table"], tables)
-    return TR.round_trip_counts(_distinct(spark, root), rebuilt)
+    return TR.round_trip_counts(_trips(spark, root), rebuilt)
 
 
 STAR_ROUND_TRIP_CHECK_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators import star as S
+from strata.operators.trips import round_trip_counts
 from strata.plans import trips as jobs
 from tests.compare import check_against_sql
 
@@ -105,3 +106,9 @@ def test_approximations_within_bounds(spark, data_dir, folder):
 def test_trip_ids_are_unique(spark, data_dir):
     fact = jobs.trip_star_schema(spark, f"{data_dir}/odd")
     assert fact.select("trip_id").distinct().count() == fact.count()
+
+
+def test_round_trip_counts_take_repeated_trips_once(spark):
+    raw = spark.createDataFrame([(1, 2.0), (1, 2.0), (None, float("nan")), (3, 4.0)], "a int, b double")
+    rebuilt = spark.createDataFrame([(1, 2.0), (None, float("nan")), (5, 6.0)], "a int, b double")
+    assert tuple(round_trip_counts(raw, rebuilt).first()) == (3, 3, 2, 1, 1)
