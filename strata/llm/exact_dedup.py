@@ -47,6 +47,18 @@ def _is_marked(bitmap: Column, bit: Column) -> Column:
     return F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
 
 
+def marked_rows(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose 64-bit number ``key`` is also in ``wanted``, and about one in sixteen of the others.
+
+    Rows are not shuffled for it, so a join with ``wanted`` that follows moves few of them.
+    ``wanted`` holds each number once.
+    """
+    marks, bits = _marks(wanted.select(F.col(key).alias("_head")))
+    bit = F.pmod(key, F.lit(bits))
+    near = rows.withColumn("_block", F.bitmap_bucket_number(bit)).join(F.broadcast(saved(marks, "marks")), "_block")
+    return near.filter(_is_marked(F.col("_bits"), bit)).select(*rows.columns)
+
+
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs``: ``key, *carry, keep_id, group_size, kept``.

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.exact_dedup import marked_rows
 from strata.llm.tables import connected, saved
 from strata.llm.words import RunningHash, mix, slices
 from strata.llm.workers import ship_package
@@ -146,8 +147,12 @@ def line_groups(lines: DataFrame, edits: int) -> DataFrame:
     # A key matters if two lines have it, one of them as a segment.
     shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
                                      F.max("indexed").alias("any")).filter("low <> high AND any")
-    posts = saved(keys.join(shared.select("key", F.col("low").alias("lead")), "key").distinct(), "line-posts")
-    texts = lines.select("line_id", "line").join(posts.select("line_id").distinct(), "line_id", "left_semi")
+    shared = saved(shared.select("key", F.col("low").alias("lead")), "line-keys")
+    # Few keys are shared. Other posts, and texts without a shared key, are left out before they are shuffled.
+    posts = saved(marked_rows(keys, "key", shared).join(shared, "key").distinct(), "line-posts")
+    posted = saved(posts.select("line_id").distinct(), "line-posted")
+    # An inner join: a semi-join would be moved before the choice by marks, and shuffle every text.
+    texts = marked_rows(lines.select("line_id", "line"), "line_id", posted).join(posted, "line_id")
     texts = saved(texts.dropDuplicates(["line_id"]), "line-texts")
     led = posts.filter("line_id <> lead").select(F.col("line_id").alias("a"), F.col("lead").alias("b")).distinct()
     links = saved(_close(led, texts, edits), "line-links")
@@ -182,7 +187,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_
     place = F.struct("doc_id", "body", "at")
     groups = saved(line_groups(lines, edits), "line-components")
     firsts = places.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    grouped = firsts.join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
+    # A line that occurs once and is close to no other stays.
+    grouped = saved(firsts.join(groups, "line_id", "left").filter("n > 1 OR component IS NOT NULL").withColumn(
+        "component", F.coalesce("component", "line_id")), "line-repeats")
     keep = grouped.groupBy("component").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).filter("n > 1")
     repeated = grouped.select("line_id", "component").join(keep, "component").select("line_id", "keep")
     dropped = places.join(repeated, "line_id").filter(~place.eqNullSafe(F.col("keep")))
@@ -190,8 +197,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_
         F.collect_set("at").alias("_drop"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_body"))
     split = F.split("text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_drop"))
-    cleaned = F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n")
+    cleaned = F.array_join(F.filter(split, lambda line, at: ~F.array_contains("_drop", at)), "\n")
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return docs.join(marks, same, "left").select(
         *[F.when(F.col("_drop").isNull(), F.col("text")).otherwise(cleaned).alias("text") if c == "text" else F.col(c)
