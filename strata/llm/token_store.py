@@ -15,6 +15,7 @@ most an unused file behind.
 from __future__ import annotations
 
 import io
+import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -100,7 +101,8 @@ class ByteCodec:
     The split pattern of such vocabularies starts a new part at each space that a
     visible character follows. Texts are cut there, each distinct chunk is encoded by
     the library once, and the ids are joined by position. The new chunks of a text go to
-    the library together: only the first token of each can begin with a space.
+    the library together: only the first token of each can begin with a space. The first
+    chunk of a text has no space before it, so such chunks have a table of their own.
     """
 
     def __init__(self, tokenizer: bytes):
@@ -113,6 +115,7 @@ class ByteCodec:
         self.cut, self.blank = re.compile(r" (?=\S)"), re.compile(r" (?:\s|$)")
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
         self.table = ChunkTable(lambda chunk: self._whole(" " + chunk), f"<u{self.width}", CHUNKS)
+        self.firsts = ChunkTable(self._whole, self.table.dtype, CHUNKS // 10)
         vocabulary = self.library.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
@@ -121,13 +124,13 @@ class ByteCodec:
         """Add chunks without spaces to the table, which starts anew when it is full."""
         joined = " " + " ".join(chunks)
         ids = np.array(self.library.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.table.dtype)
-        starts = np.flatnonzero(self.opens[ids]) * self.width
+        starts = (np.flatnonzero(self.opens[ids]) * self.width).tolist()
         if len(starts) != len(chunks):
             return  # the table asks for each chunk on its own
         if len(self.table) + len(chunks) > self.table.entries:
             self.table.clear()
         raw = ids.tobytes()
-        self.table.update(zip(chunks, (raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)]))))
+        self.table.update(zip(chunks, map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)]))))
 
     def _whole(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
@@ -143,12 +146,13 @@ class ByteCodec:
             new = [c for c in filterfalse(self.table.__contains__, set(rest)) if len(c) <= KEPT_CHARS]
             if new:
                 self._learn(new)
-        start = np.array(self._whole(first), self.table.dtype).tobytes()
-        return start + b"".join(map(self.table.__getitem__, rest))
+        return self.firsts[first] + b"".join(map(self.table.__getitem__, rest))
 
 
 @lru_cache(maxsize=1)
 def _codec(tokenizer: bytes) -> ByteCodec:
+    # Every core has a task of its own; threads of the library would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ByteCodec(tokenizer)
 
 
