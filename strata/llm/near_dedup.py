@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import connected, saved
@@ -38,6 +38,8 @@ LEADER_YIELD = 50
 #: Pairs left after that are first compared by single bits of this many coordinates, and pass
 #: up to so many standard deviations below the agreement that a similar pair has.
 FINE_BITS, FINE_SPREAD = 2048, 4.3
+#: Bits that mark the shingles of a set, to bound what two sets can have in common.
+MARK_BITS = 4096
 
 _SEEDS, _FINE_SEEDS = (np.random.default_rng(seed).integers(1, 2**63, n, dtype=np.uint64) | np.uint64(1)
                        for seed, n in ((20240501, COORDINATES), (20240502, FINE_BITS)))
@@ -148,12 +150,20 @@ def _leader_pairs(posts: DataFrame, turn: int) -> DataFrame:
     return best.select(F.col("set_id").alias("a"), F.col("best.leader").alias("b"))
 
 
+def _marks(found: np.ndarray) -> np.ndarray:
+    """One bit for each shingle of a set; several shingles can have the same one."""
+    bits = np.zeros(MARK_BITS, bool)
+    bits[found.view(np.uint64) % np.uint64(MARK_BITS)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _differences(posts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Entries of lists that hold several groups, by what tells them from the list's leading entry.
 
-    ``top, set_id, group, size, differ, near, bits``: ``differ`` are the shingles that only
+    ``top, set_id, group, size, differ, near, bits, marks``: ``differ`` are the shingles that only
     one of the entry and the leading entry ``top`` has, ``near`` tells whether these two are
-    similar enough, and ``bits`` has one bit of each of many signature coordinates of ``differ``.
+    similar enough, ``bits`` has one bit of each of many signature coordinates of ``differ``,
+    and ``marks`` one bit for each of its shingles.
     """
     mixed = posts.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                      F.max_by("set_id", F.struct("met", "set_id")).alias("top")).filter("low <> high")
@@ -161,22 +171,29 @@ def _differences(posts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            differ, near, bits = [], [], []
+            differ, near, bits, marks = [], [], [], []
             for x, top in zip(batch.column("shingles"), batch.column("leading")):
                 x, top = (v.values.to_numpy() for v in (x, top))
                 d = np.setxor1d(x, top, assume_unique=True)
                 differ.append(d)
                 near.append(len(d) * (100 + percent) <= (len(x) + len(top)) * (100 - percent))
                 bits.append(np.packbits((_signature(d.view(np.uint64), _FINE_SEEDS) & 1).astype(bool)).view(np.int64))
+                marks.append(_marks(d))
             yield pa.RecordBatch.from_arrays(
                 [*batch.select(["top", "set_id", "group", "size"]).columns, pa.array(differ, pa.list_(pa.int64())),
-                 pa.array(near, pa.bool_()), pa.array(bits, pa.list_(pa.int64()))],
-                names=["top", "set_id", "group", "size", "differ", "near", "bits"])
+                 pa.array(near, pa.bool_()), pa.array(bits, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
+                names=["top", "set_id", "group", "size", "differ", "near", "bits", "marks"])
 
     top = sets.select(F.col("set_id").alias("top"), F.col("shingles").alias("leading"))
     both = found.join(sets, "set_id").join(top, "top").withColumn("size", F.size("shingles").cast("long"))
     return both.select("top", "set_id", "group", "size", "shingles", "leading").mapInArrow(
-        run, "top long, set_id long, group long, size long, differ array<long>, near boolean, bits array<long>")
+        run, "top long, set_id long, group long, size long, differ array<long>, near boolean, "
+        "bits array<long>, marks array<long>")
+
+
+def _ones(words: Column | str) -> Column:
+    """How many bits of an array of numbers are set."""
+    return F.aggregate(words, F.lit(0), lambda total, word: total + F.bit_count(word))
 
 
 def _open_pairs(found: DataFrame, percent: int) -> DataFrame:
@@ -185,10 +202,12 @@ def _open_pairs(found: DataFrame, percent: int) -> DataFrame:
     Two entries that are both near their list's leading entry have been linked through it.
     Of any other similar pair, both must share differences from that entry: at least
     ``(x.differ + y.differ - far * (x.size + y.size)) / 2`` of them. So each entry is posted under its
-    rarest differences only, and the bits tell pairs apart that share fewer.
+    rarest differences only, and the bits tell pairs apart that share fewer. The marks in
+    common, with the shingles that share a mark with others of their set, are the most that
+    two entries can share.
     """
     far = (100 - percent) / (100 + percent)
-    sized = found.withColumn("n", F.size("differ"))
+    sized = found.withColumn("n", F.size("differ")).withColumn("hidden", F.col("n") - _ones("marks"))
     posts = found.select("top", "set_id", F.explode("differ").alias("s"))
     often = posts.groupBy("top", "s").agg(F.count("*").alias("often")).filter("often > 1")
     rare = posts.join(often, ["top", "s"]).groupBy("top", "set_id").agg(
@@ -198,15 +217,16 @@ def _open_pairs(found: DataFrame, percent: int) -> DataFrame:
     # Differences that no other entry has come first among the rarest.
     first = F.greatest(F.lit(0), F.size("k") - least + 1).cast("int")
     sides = saved(sized.join(rare, ["top", "set_id"]).select(
-        "top", "set_id", "group", "size", "near", "n", "bits", F.slice("k.s", F.lit(1), first).alias("s")), "open")
-    one, two = (sides.select("top", F.explode("s").alias("s"), F.struct("set_id", "group", "size", "near", "n", "bits").alias(name))
-                for name in ("x", "y"))
+        "top", "set_id", "group", "size", "near", "n", "bits", "marks", "hidden", F.slice("k.s", F.lit(1), first).alias("s")), "open")
+    entry = F.struct("set_id", "group", "size", "near", "n", "bits", "marks", "hidden")
+    one, two = (sides.select("top", F.explode("s").alias("s"), entry.alias(name)) for name in ("x", "y"))
     total = F.col("x.n") + F.col("y.n")
     shared = (total - far * (F.col("x.size") + F.col("y.size"))) / 2
     alike = (1 + shared / (total - shared)) / 2
-    differ = F.aggregate(F.zip_with("x.bits", "y.bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    differ = _ones(F.zip_with("x.bits", "y.bits", lambda a, b: a.bitwiseXOR(b)))
+    most = _ones(F.zip_with("x.marks", "y.marks", lambda a, b: a.bitwiseAND(b))) + F.least("x.hidden", "y.hidden")
     possible = (shared <= F.least("x.n", "y.n")) & (
-        differ <= FINE_BITS * (1 - alike) + FINE_SPREAD * F.sqrt(FINE_BITS * alike * (1 - alike)))
+        differ <= FINE_BITS * (1 - alike) + FINE_SPREAD * F.sqrt(FINE_BITS * alike * (1 - alike))) & (most >= shared - 1e-6)
     return (one.filter("NOT x.near").join(two, ["top", "s"]).filter("x.group <> y.group AND (y.near OR x.set_id < y.set_id)")
             .filter(possible).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
 

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from strata.llm import near_dedup, prefix_trie, search, set_join
@@ -123,3 +124,16 @@ def test_trie_equals_plain_nodes(spark):
     order = lambda row: (row[1], row[0])
     assert sorted(map(tuple, found), key=order) == sorted(want, key=order)
     assert prefix_trie.prefix_trie(turns.limit(0)).count() == 0
+
+
+def test_variants_that_differ_too_much_are_no_open_pairs(spark):
+    """Twenty variants of one set that share changes, but too few of them, and a copy of the first with one more."""
+    hashes = np.random.default_rng(5).integers(-2**63, 2**63, 1000)
+    leading, common, own = hashes[:142], hashes[142:164], hashes[164:].reshape(-1, 22)
+    sets = [leading] + [np.concatenate([leading[25:], common, own[i][:21]]) for i in range(20)]
+    sets.append(np.append(sets[1], own[30][0]))
+    stored = spark.createDataFrame([(i, np.sort(s.view(np.uint64)).view(np.int64).tolist()) for i, s in enumerate(sets)],
+                                   "set_id long, shingles array<long>")
+    posts = spark.createDataFrame([(0, i, int(i == 0), i) for i in range(len(sets))], "key long, set_id long, met long, group long")
+    found = near_dedup._open_pairs(near_dedup._differences(posts, stored, 80), 80)
+    assert [tuple(r) for r in found.collect()] == [(1, 21)]
